@@ -33,7 +33,7 @@ def daily_rollup(spark: SparkSession, root: str, open_rule: str = "min") -> Data
 DAILY_ROLLUP_SQL = "WITH " + MINUTE_BARS + """
 SELECT ticker, CAST(date_trunc('day', datetime) AS TIMESTAMP) AS datetime, '1d' AS timeframe,
        min(open) AS open, max(high) AS high, min(low) AS low,
-       max_by(close, datetime) AS close, CAST(sum(volume) AS BIGINT) AS volume
+       arg_max_null(close, datetime) AS close, CAST(sum(volume) AS BIGINT) AS volume
 FROM minutes GROUP BY 1, 2"""
 
 
@@ -47,6 +47,19 @@ def daily_compaction(spark: SparkSession, root: str, day: dt.date = dt.date(2026
     return store.read_landing(spark, table).select(*BAR)
 
 
+DAILY_COMPACTION_SQL = "WITH " + MINUTE_BARS + """,
+roll AS (
+  SELECT ticker, TIMESTAMP '2026-06-25 00:00:00' AS datetime, '1d' AS timeframe,
+         min(open) AS open, max(high) AS high, min(low) AS low,
+         arg_max_null(close, datetime) AS close, CAST(sum(volume) AS BIGINT) AS volume
+  FROM minutes WHERE CAST(datetime AS DATE) = DATE '2026-06-25' GROUP BY 1)
+SELECT ticker, datetime, timeframe, open, high, low, close, volume FROM stock_data
+WHERE NOT coalesce(CAST(datetime AS DATE) = DATE '2026-06-25'
+                   AND upper(trim(ticker)) IN (SELECT ticker FROM roll), false)
+UNION ALL
+SELECT * FROM roll"""
+
+
 def distinct_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker present in the landing table with its number of rows."""
     rows = landing(spark, root).select(norm_ticker(F.col("ticker")).alias("ticker"))

@@ -1,8 +1,10 @@
-"""The landing table of bars, stored as Parquet partitioned by bar date.
+"""The landing table of bars, stored as Parquet partitioned by bar month.
 
-Partitioning by ``day`` lets a day be replaced on its own (dynamic partition
-overwrite), which is how a finished day's minute bars are compacted into one
-daily bar without readers ever seeing the day twice.
+Partitioning by ``month`` (the first day of the bar's month) lets one month be
+replaced on its own with a dynamic partition overwrite, which is how a
+finished day's minute bars are compacted into one daily bar without readers
+ever seeing the day twice.  Month partitions keep file counts low for long
+daily histories; a time filter on ``month`` prunes partitions.
 """
 
 from __future__ import annotations
@@ -19,10 +21,14 @@ LANDING_COLUMNS = ("id", "ticker", "datetime", "timeframe", "open", "high", "low
                    "volume")
 
 
+def month_of(ts):
+    return F.trunc(F.to_date(ts), "month")
+
+
 def write_landing(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write landing rows partitioned by date; one writer task per day."""
-    (rows.select(*LANDING_COLUMNS).withColumn("day", F.to_date("datetime"))
-         .repartition("day").write.mode(mode).partitionBy("day").parquet(path))
+    """Write landing rows partitioned by month; rows of one month go to one writer task."""
+    (rows.select(*LANDING_COLUMNS).withColumn("month", month_of(F.col("datetime")))
+         .repartition("month").write.mode(mode).partitionBy("month").parquet(path))
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -39,21 +45,23 @@ def compact_day(spark: SparkSession, path: str, day: dt.date, stage: str,
                 open_rule: str = "min") -> None:
     """Replace ``day``'s minute bars (and any daily bar) of each ticker by one daily bar.
 
-    Only the day's partition is read (partition pruning) and rewritten; the new
-    contents are staged first because the plan reads the files it replaces.
+    Only the day's month partition is read (partition pruning) and rewritten;
+    the new contents are staged first because the plan reads the files it replaces.
     Tickers without minute bars that day keep their rows; new bars get fresh ids.
     Running it again changes nothing.
     """
     table = read_landing(spark, path)
     base = max_id(table)
-    day_rows = table.where(F.col("day") == F.lit(day))
-    daily = rollup_daily(minute_bars(day_rows), open_rule)
+    month = table.where(F.col("month") == F.lit(day.replace(day=1)))
+    on_day = F.to_date("datetime") == F.lit(day)
+    daily = rollup_daily(minute_bars(month.where(on_day)), open_rule)
     touched = daily.select(F.col("ticker").alias("_t"))
-    kept = (day_rows.join(touched, norm_ticker(F.col("ticker")) == F.col("_t"), "left_anti")
-                    .select(*LANDING_COLUMNS))
+    replaced = on_day & F.col("_t").isNotNull()
+    kept = (month.join(touched, norm_ticker(F.col("ticker")) == F.col("_t"), "left")
+                 .where(~replaced | replaced.isNull()).select(*LANDING_COLUMNS))
     fresh = daily.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"),
                          *LANDING_COLUMNS[1:])
-    new_day = kept.unionByName(fresh).withColumn("day", F.to_date("datetime"))
-    new_day.write.mode("errorifexists").parquet(stage)
-    (spark.read.parquet(stage).repartition("day").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    new_month = kept.unionByName(fresh).withColumn("month", month_of(F.col("datetime")))
+    new_month.write.mode("errorifexists").parquet(stage)
+    (spark.read.parquet(stage).repartition("month").write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
