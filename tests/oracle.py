@@ -28,7 +28,7 @@ def _cell(v) -> str:
     if isinstance(v, float):
         if math.isnan(v):
             return "∅"
-        return f"{v:.8g}"
+        return f"{v + 0.0:.8g}"  # -0.0 and 0.0 print alike
     if isinstance(v, (list, tuple)):
         return "[" + ",".join(_cell(x) for x in v) + "]"
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
