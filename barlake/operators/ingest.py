@@ -45,24 +45,29 @@ def ensure_tables(spark: SparkSession, paths: LandingPaths) -> None:
 
 def land_batch(spark: SparkSession, messages: DataFrame, paths: LandingPaths,
                batch_id: str = "0") -> DataFrame:
-    """Land one batch of feed messages; returns the rows landed by this batch.
+    """Land one batch of feed messages; returns the rows this batch lands.
 
-    Steps, each idempotent: quarantine rejected messages; append new bars with
-    ids above every existing id (id = largest id before the batch + offset + 1,
-    so a retried batch writes the same ids); then advance the saved progress
-    from the landed bars, never backwards.
+    Steps, each safe to repeat: quarantine rejected messages (overwriting this
+    batch's quarantine slice); stage the batch's new bars once (a replayed
+    batch reuses its committed stage); append staged bars whose key is not in
+    the landing table yet, with ids above every existing id; then advance the
+    saved progress from the staged bars, never backwards.
     """
     ensure_tables(spark, paths)
     decoded = decode_feed(messages)
     (decoded.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
-            .write.mode("append").parquet(paths.quarantine))
-    table = store.read_landing(spark, paths.landing)
-    base = store.max_id(table)
-    fresh = new_bars(decoded.where(F.col("reason").isNull()), table)
+            .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
     stage = f"{paths.staging}/batch={batch_id}"
-    fresh.write.mode("overwrite").parquet(stage)
+    if not exists(spark, f"{stage}/_SUCCESS"):
+        table = store.read_landing(spark, paths.landing)
+        fresh = new_bars(decoded.where(F.col("reason").isNull()), table)
+        fresh.write.mode("overwrite").parquet(stage)
     landed = spark.read.parquet(stage)
-    rows = landed.select((F.lit(base + 1) + F.col("seq")).alias("id"), *LANDED[1:])
+    table = store.read_landing(spark, paths.landing)
+    base = store.max_id(table)
+    keys = table.select(norm_ticker(F.col("ticker")).alias("ticker"), "datetime")
+    missing = landed.join(keys, ["ticker", "datetime"], "left_anti")
+    rows = missing.select((F.lit(base + 1) + F.col("seq")).alias("id"), *LANDED[1:])
     store.write_landing(rows, paths.landing, mode="append")
     status = spark.read.parquet(paths.status)
     nxt = advance_progress(status, landed)
