@@ -38,15 +38,18 @@ def json_object(text: Column) -> Column:
     return F.from_json(strip_ws(text), "map<string,string>")
 
 
+NUMBER_PADDING = '" '
+
+
 def json_double(v: Column) -> Column:
     """A JSON number or numeric string as double; NaN and unreadable text give null."""
-    d = F.trim(F.regexp_replace(v, r'^"|"$', "")).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    d = F.btrim(v, F.lit(NUMBER_PADDING)).try_cast("double")
+    return F.nanvl(d, F.lit(None).cast("double"))
 
 
 def json_whole(v: Column) -> Column:
     """A whole number, also written as '1234.0'; anything else gives null."""
-    s = F.trim(F.regexp_replace(v, r'^"|"$', ""))
+    s = F.btrim(v, F.lit(NUMBER_PADDING))
     d = s.try_cast("double")
     whole = F.when(~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 9.0e18), d.cast("bigint"))
     return F.coalesce(s.try_cast("bigint"), whole)
@@ -54,27 +57,34 @@ def json_whole(v: Column) -> Column:
 
 def parse_bar_time(v: Column) -> Column:
     t = strip_ws(v)
-    return F.when(t.rlike(BAR_TIME_PATTERN),
-                  F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(t.rlike(BAR_TIME_PATTERN), F.translate(t, "T", " ").try_cast("timestamp_ntz"))
 
 
-def bar_fields(m: Column) -> dict[str, Column]:
-    """Typed bar columns and the reject reason from a parsed message map."""
-    ticker = norm_ticker(m["Ticker"])
-    ts = parse_bar_time(m["Datetime"])
+def bar_checks(m: Column) -> dict[str, Column]:
+    """First stage of decoding: normalised ticker, parsed time and key presence, each once."""
     has_all = F.lit(True)
     for key in BAR_VALUE_KEYS:
         has_all = has_all & F.map_contains_key(m, key)
-    reason = (F.when(m.isNull(), "bad_json")
-               .when(ticker.isNull() | (ticker == ""), "no_ticker")
-               .when(m["Datetime"].isNull(), "no_time")
-               .when(ts.isNull(), "bad_time")
-               .when(~has_all, "missing_field"))
-    ok = reason.isNull()
+    return {"_tk": norm_ticker(m["Ticker"]), "_ts": parse_bar_time(m["Datetime"]),
+            "_no_time": m["Datetime"].isNull(), "_has_all": has_all}
+
+
+def bar_reason(m: Column) -> Column:
+    """Second stage: the reject reason from the first stage's columns (null when valid)."""
+    tk = F.col("_tk")
+    return (F.when(m.isNull(), "bad_json")
+             .when(tk.isNull() | (tk == ""), "no_ticker")
+             .when(F.col("_no_time"), "no_time")
+             .when(F.col("_ts").isNull(), "bad_time")
+             .when(~F.col("_has_all"), "missing_field"))
+
+
+def bar_values(m: Column) -> dict[str, Column]:
+    """Third stage: typed bar columns, null for rejected messages."""
+    ok = F.col("reason").isNull()
     return {
-        "reason": reason,
-        "ticker": F.when(ok, ticker),
-        "datetime": F.when(ok, ts),
+        "ticker": F.when(ok, F.col("_tk")),
+        "datetime": F.when(ok, F.col("_ts")),
         "timeframe": F.when(ok, m["Timeframe"]),
         "open": F.when(ok, json_double(m["Open"])),
         "high": F.when(ok, json_double(m["High"])),

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "﻿"
 
 
+WHITESPACE = " \t\n\r\f\v"
+
+
 def strip_ws(c: Column) -> Column:
     """Trim all leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def norm_ticker(c: Column) -> Column:
