@@ -1,6 +1,9 @@
 """Applying captured row changes (snapshot, create, update, delete) to rebuild a table.
 
-For each record id the change with the greatest log sequence number wins.
+For each record id the change with the greatest log sequence number wins; a
+change without a log position ranks below every change with one, and ties
+fall back to capture time, then delivery offset (repeated deliveries are
+identical, so this only orders changes that lack a log position).
 The target keeps a state row per id - the after image, the applied ``lsn``
 and a delete flag - so an older change arriving later never overrides a newer
 one, and a delete blocks older updates.  State is partitioned by a hash
@@ -19,12 +22,19 @@ ROW = ["id", "ticker", "datetime", "open", "high", "low", "close", "volume"]
 BUCKETS = 64
 
 
+def change_order():
+    """Sort key of a change: has a log position, the position, capture time, delivery offset."""
+    lsn = F.col("source.lsn")
+    return F.struct(lsn.isNotNull().alias("has_lsn"), F.coalesce(lsn, F.lit(0)).alias("lsn"),
+                    F.coalesce(F.col("ts_ms"), F.lit(-(2 ** 62))).alias("ts_ms"),
+                    F.col("event_offset").alias("event_offset"))
+
+
 def latest_changes(events: DataFrame) -> DataFrame:
-    """Per record id, the non-tombstone change with the greatest lsn, as a state row."""
-    changes = events.where(F.col("op").isNotNull())
+    """Per record id, the non-tombstone change ranking highest, as a state row."""
+    changes = events.where(F.col("op").isNotNull()).withColumn("_o", change_order())
     best = changes.groupBy("record_id").agg(
-        F.max_by(F.struct("op", "after"), F.col("source.lsn")).alias("_c"),
-        F.max("source.lsn").alias("lsn"))
+        F.max_by(F.struct("op", "after"), F.col("_o")).alias("_c"), F.max("_o").alias("lsn"))
     a = F.col("_c.after")
     return best.select(
         F.col("record_id").alias("id"), F.col("lsn"), (F.col("_c.op") == "d").alias("deleted"),
@@ -43,7 +53,8 @@ def current_rows(state: DataFrame) -> DataFrame:
 
 
 def merge_changes(spark: SparkSession, changes: DataFrame, state_path: str, stage: str) -> None:
-    """Merge one batch of latest changes into the state: newer lsn wins, ties keep what is stored.
+    """Merge one batch of latest changes into the state: a higher-ranking change wins, ties keep
+    what is stored.
 
     Rerunning the same batch changes nothing.  Only buckets present in the
     batch are read and rewritten (dynamic partition overwrite, staged first).

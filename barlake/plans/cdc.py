@@ -20,7 +20,8 @@ def cdc_table_apply(spark: SparkSession, root: str) -> DataFrame:
 CDC_TABLE_APPLY_SQL = """
 WITH c AS (
   SELECT * FROM change_events WHERE op IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY source.lsn DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY record_id
+                             ORDER BY source.lsn DESC NULLS LAST, ts_ms DESC NULLS LAST, event_offset DESC) = 1)
 SELECT record_id AS id, after.ticker AS ticker,
        CAST(make_timestamp(after.datetime * 1000) AS TIMESTAMP) AS datetime,
        after.open AS open, after.high AS high, after.low AS low, after.close AS close,
