@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,8 +78,12 @@ def annotate_rules(df: DataFrame, table: str, key: list[str], not_null: list[str
                    fks: list[tuple[ForeignKey, DataFrame]], checks: list[Check]) -> DataFrame:
     """Each row with ``rules``: the names of every rule it breaks (empty when clean)."""
     kv = key_value(key, df.schema)
-    shared = F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1
-    out = df.withColumn("_pk", kv.isNull() | shared)
+    # Keys held by several rows, found by a (map-side combined) count, then joined back: a key
+    # shared by very many rows never gathers them in one task, and null keys never join.
+    shared = (df.where(kv.isNotNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(*key, F.lit(True).alias("_shared")))
+    out = df.join(shared, key, "left")
+    out = out.withColumn("_pk", kv.isNull() | F.col("_shared").isNotNull()).drop("_shared")
     flags = [F.when(F.col("_pk"), F.lit("primary_key"))]
     flags += [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in not_null]
     for i, (fk, parent) in enumerate(fks):
