@@ -203,3 +203,30 @@ SELECT DISTINCT CAST(datetime AS DATE) AS date,
        CAST(CAST(datetime AS DATE) - CASE isodow(CAST(datetime AS DATE))
             WHEN 1 THEN 3 WHEN 7 THEN 2 ELSE 1 END AS DATE) AS prev_business_day
 FROM stock_data WHERE datetime IS NOT NULL"""
+
+
+def intraday_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and day, the volume-weighted average close of the day's minute bars.
+
+    Bars count when both close and volume are known; the price is null when
+    their volume sums to zero.  Alongside: the number of minute bars and the
+    day's volume, so the result can be set against the daily bar.
+    """
+    bars = minute_bars(landing(spark, root))
+    known = F.col("close").isNotNull() & F.col("volume").isNotNull()
+    pv = F.sum(F.when(known, F.col("close") * F.col("volume")))
+    vol = F.sum(F.when(known, F.col("volume")))
+    day = F.date_trunc("day", "datetime").cast("timestamp_ntz")
+    out = bars.groupBy("ticker", day.alias("datetime")).agg(
+        F.count(F.lit(1)).alias("n_bars"), F.sum("volume").alias("volume"), pv.alias("_pv"),
+        vol.alias("_v"))
+    return out.select("ticker", "datetime", "n_bars", "volume",
+                      (F.col("_pv") / F.when(F.col("_v") != 0, F.col("_v"))).alias("vwap"))
+
+
+INTRADAY_VWAP_SQL = "WITH " + MINUTE_BARS + """
+SELECT ticker, CAST(date_trunc('day', datetime) AS TIMESTAMP) AS datetime, count(*) AS n_bars,
+       CAST(sum(volume) AS BIGINT) AS volume,
+       sum(close * volume) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL)
+         / nullif(sum(volume) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL), 0) AS vwap
+FROM minutes GROUP BY 1, 2"""

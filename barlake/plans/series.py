@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import metrics as M
 from barlake.operators import stats as S
+from barlake.functions.calendar import weekdays_between
 from barlake.operators.bars import daily_series
 from barlake.operators.series import (day_grid, fill_forward_back as fill_op, first_difference as diff_op,
                                       interpolate_linear, seasonal_decompose as decompose_op,
@@ -185,3 +186,51 @@ def mape_accuracy(spark: SparkSession, root: str) -> DataFrame:
 MAPE_ACCURACY_SQL = PAIRS + """
 SELECT ticker, 1 - avg(CASE WHEN y_true <> 0 THEN abs(y_true - y_pred) / y_true END) AS mape_accuracy
 FROM q GROUP BY 1"""
+
+
+def rolling_volatility(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Per ticker, daily log returns and their ``n``-bar rolling standard deviation.
+
+    A log return needs this and the previous bar's close, both positive.  The
+    volatility is the sample standard deviation of the last ``n`` returns and
+    is null unless all ``n`` are present.
+    """
+    w = series_window()
+    prev = F.lag("close").over(w)
+    ok = (F.col("close") > 0) & (prev > 0)
+    bars = daily(spark, root).withColumn("log_return", F.when(ok, F.log(F.col("close") / prev)))
+    frame = w.rowsBetween(1 - n, 0)
+    vol = F.when(F.count("log_return").over(frame) == n, F.stddev_samp("log_return").over(frame))
+    return bars.select("ticker", "datetime", "log_return", vol.alias(f"vol{n}"))
+
+
+ROLLING_VOLATILITY_SQL = "WITH " + DAILY_SERIES + """,
+r AS (SELECT ticker, datetime,
+             CASE WHEN close > 0 AND lag(close) OVER w > 0 THEN ln(close / lag(close) OVER w) END AS log_return
+      FROM daily WINDOW w AS (PARTITION BY ticker ORDER BY datetime))
+SELECT ticker, datetime, log_return,
+       CASE WHEN count(log_return) OVER f = 20 THEN stddev_samp(log_return) OVER f END AS vol20
+FROM r WINDOW f AS (PARTITION BY ticker ORDER BY datetime ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+
+def gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, the Monday-to-Friday days between its first and last weekday bar that lack a bar."""
+    days = (daily(spark, root).select("ticker", F.to_date("datetime").alias("date"))
+            .where(F.weekday("date") < 5))
+    out = days.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                                     F.count_distinct("date").alias("n_bars"))
+    n_days = F.size(weekdays_between(F.col("first_date"), F.col("last_date"))).cast("bigint")
+    return out.select("ticker", "first_date", "last_date", n_days.alias("n_business_days"), "n_bars",
+                      (n_days - F.col("n_bars")).alias("n_missing"))
+
+
+GAP_REPORT_SQL = "WITH " + DAILY_SERIES + """,
+d AS (SELECT ticker, CAST(datetime AS DATE) AS date FROM daily WHERE isodow(datetime) <= 5),
+s AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_bars
+      FROM d GROUP BY 1)
+SELECT ticker, first_date, last_date,
+       (SELECT count(*) FROM generate_series(first_date, last_date, INTERVAL 1 DAY) g(x)
+        WHERE isodow(x) <= 5) AS n_business_days, n_bars,
+       (SELECT count(*) FROM generate_series(first_date, last_date, INTERVAL 1 DAY) g(x)
+        WHERE isodow(x) <= 5) - n_bars AS n_missing
+FROM s"""
