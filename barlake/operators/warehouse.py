@@ -4,7 +4,9 @@ Surrogate keys are 64-bit hashes of natural keys, so they are stable across
 reruns and retries and need no sequence.  Every table load is an anti-join
 against what is already stored followed by an append, so loading the same
 bars twice changes nothing.  Dimensions are written before the fact, and a
-price row is written only together with its fact.
+price row is written only together with its fact.  Tables that grow with
+bars are partitioned by bar month; a load reads back only the months its bars
+touch, so a micro-batch never scans the whole fact.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from barlake.operators.bars import first_by, keyed_bars
 from barlake.schemas import (DIM_DATE_SCHEMA, DIM_PRICE_SCHEMA, DIM_STOCK_SCHEMA, FACT_STOCK_SCHEMA,
                              WIDE_FACT_SCHEMA)
 from barlake.sources.files import exists
+from barlake.sources.landing import month_of
 
 PRICES = ["open", "high", "low", "close"]
 
@@ -58,15 +61,28 @@ class StarPaths:
 def create_if_absent(spark: SparkSession, path: str, schema) -> None:
     """Create an empty table with its declared schema unless one exists (never reset)."""
     if not exists(spark, path):
-        spark.createDataFrame([], schema).write.parquet(path)
+        writer = spark.createDataFrame([], schema).write
+        if "month" in schema.fieldNames():
+            writer = writer.partitionBy("month")
+        writer.parquet(path)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Append rows whose key is not stored yet; returns the rows appended."""
-    stored = spark.read.parquet(path).select(*key)
-    fresh = rows.join(stored, key, "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return fresh
+def read_table_as(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a star table with its declared schema (works for a new, empty table too)."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def append(df: DataFrame, path: str, schema) -> None:
+    rows = df.select(*schema.fieldNames())
+    if "month" in schema.fieldNames():
+        rows.repartition("month").write.mode("append").partitionBy("month").parquet(path)
+    else:
+        rows.write.mode("append").parquet(path)
+
+
+def months_of(df: DataFrame, ts: str) -> list:
+    """Months holding ``df``'s times (a calendar-bounded list), for partition pruning."""
+    return sorted(r[0] for r in df.select(month_of(F.col(ts))).distinct().collect() if r[0] is not None)
 
 
 def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool = False) -> None:
@@ -84,36 +100,42 @@ def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool
 
     winners = first_by(bars.select("id", "ticker", "datetime", *PRICES, "volume"),
                        ["ticker", "datetime"], "id")
+    months = months_of(winners, "datetime")
     stocks = winners.select("ticker").distinct().select(stock_key(F.col("ticker")).alias("stock_id"),
                                                         "ticker")
-    append_new(spark, stocks, paths.dim_stock, ["ticker"])
+    stored_stocks = read_table_as(spark, paths.dim_stock, DIM_STOCK_SCHEMA).select("ticker")
+    append(stocks.join(stored_stocks, "ticker", "left_anti"), paths.dim_stock, DIM_STOCK_SCHEMA)
+
     dates = first_by(bars.select("id", "datetime", "timeframe"), ["datetime"], "id", keep_order=False)
-    dates = dates.select(date_key(F.col("datetime")).alias("date_id"),
-                         F.col("datetime").alias("date"), "timeframe")
-    append_new(spark, dates, paths.dim_date, ["date"])
+    dates = dates.select(date_key(F.col("datetime")).alias("date_id"), F.col("datetime").alias("date"),
+                         "timeframe", month_of(F.col("datetime")).alias("month"))
+    stored_dates = (read_table_as(spark, paths.dim_date, DIM_DATE_SCHEMA)
+                    .where(F.col("month").isin(months)).select("date"))
+    append(dates.join(stored_dates, "date", "left_anti"), paths.dim_date, DIM_DATE_SCHEMA)
 
     facts = winners.select(stock_key(F.col("ticker")).alias("stock_id"),
                            date_key(F.col("datetime")).alias("date_id"),
                            price_key(F.col("ticker"), F.col("datetime")).alias("price_id"),
-                           *PRICES, "volume")
-    stored = spark.read.parquet(paths.fact_stock).select("stock_id", "date_id")
+                           *PRICES, "volume", month_of(F.col("datetime")).alias("month"))
+    stored = (read_table_as(spark, paths.fact_stock, fact_schema)
+              .where(F.col("month").isin(months)).select("stock_id", "date_id"))
     new_facts = facts.join(stored, ["stock_id", "date_id"], "left_anti")
     stage = paths.fact_stock + "._stage"
     new_facts.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    if wide:
-        staged.select(*fact_schema.fieldNames()).write.mode("append").parquet(paths.fact_stock)
-        return
-    staged.select("price_id", *PRICES).write.mode("append").parquet(paths.dim_price)
-    staged.select(*fact_schema.fieldNames()).write.mode("append").parquet(paths.fact_stock)
+    if not wide:
+        append(staged, paths.dim_price, DIM_PRICE_SCHEMA)
+    append(staged, paths.fact_stock, fact_schema)
 
 
 def read_star(spark: SparkSession, paths: StarPaths, wide: bool = False) -> DataFrame:
     """The star joined back into bars: one row per fact."""
-    fact = spark.read.parquet(paths.fact_stock)
-    stock = spark.read.parquet(paths.dim_stock)
-    date = spark.read.parquet(paths.dim_date).withColumnRenamed("date", "datetime")
-    out = fact.join(stock, "stock_id").join(date, "date_id")
+    fact = read_table_as(spark, paths.fact_stock, WIDE_FACT_SCHEMA if wide else FACT_STOCK_SCHEMA)
+    stock = read_table_as(spark, paths.dim_stock, DIM_STOCK_SCHEMA)
+    date = (read_table_as(spark, paths.dim_date, DIM_DATE_SCHEMA).drop("month")
+            .withColumnRenamed("date", "datetime"))
+    out = fact.drop("month").join(stock, "stock_id").join(date, "date_id")
     if not wide:
-        out = out.join(spark.read.parquet(paths.dim_price), "price_id")
+        prices = read_table_as(spark, paths.dim_price, DIM_PRICE_SCHEMA).drop("month")
+        out = out.join(prices, "price_id")
     return out.select("ticker", "datetime", "timeframe", *PRICES, "volume")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
@@ -18,17 +18,20 @@ LANDING_SCHEMA = _s(("id", LongType(), False), ("ticker", StringType(), True),
 STATUS_SCHEMA = _s(("ticker", StringType(), False),
                    ("last_processed_time", TimestampNTZType(), True))
 DIM_STOCK_SCHEMA = _s(("stock_id", LongType(), False), ("ticker", StringType(), False))
+# Star tables that grow with bars carry ``month`` (first day of the bar's month) as their
+# partition column, so a load reads back only the months its bars touch.
 DIM_DATE_SCHEMA = _s(("date_id", LongType(), False), ("date", TimestampNTZType(), False),
-                     ("timeframe", StringType(), False))
+                     ("timeframe", StringType(), False), ("month", DateType(), True))
 DIM_PRICE_SCHEMA = _s(("price_id", LongType(), False), ("open", DoubleType(), True),
                       ("high", DoubleType(), True), ("low", DoubleType(), True),
-                      ("close", DoubleType(), True))
+                      ("close", DoubleType(), True), ("month", DateType(), True))
 FACT_STOCK_SCHEMA = _s(("stock_id", LongType(), False), ("date_id", LongType(), False),
-                       ("price_id", LongType(), True), ("volume", LongType(), True))
+                       ("price_id", LongType(), True), ("volume", LongType(), True),
+                       ("month", DateType(), True))
 WIDE_FACT_SCHEMA = _s(("stock_id", LongType(), False), ("date_id", LongType(), False),
                       ("open", DoubleType(), True), ("high", DoubleType(), True),
                       ("low", DoubleType(), True), ("close", DoubleType(), True),
-                      ("volume", LongType(), True))
+                      ("volume", LongType(), True), ("month", DateType(), True))
 BAR_MESSAGE_SCHEMA = _s(("Ticker", StringType(), True), ("Datetime", TimestampNTZType(), True),
                         ("Timeframe", StringType(), True), ("Open", DoubleType(), True),
                         ("High", DoubleType(), True), ("Low", DoubleType(), True),
