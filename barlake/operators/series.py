@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import weekdays_between
+from barlake.operators.positions import lookback
 
 
 def series_window(key: str = "ticker", ts: str = "datetime"):
@@ -33,17 +34,31 @@ def moving_average(x: str, n: int, key: str = "ticker", ts: str = "datetime",
     return F.when(F.count(x).over(frame) == n, mean)
 
 
+def moving_average_over(w, x: str, n: int, full: bool) -> Column:
+    frame = w.rowsBetween(1 - n, 0)
+    mean = F.avg(x).over(frame)
+    return F.when(F.count(x).over(frame) == n, mean) if full else mean
+
+
 def with_moving_averages(df: DataFrame, x: str = "close", windows=(30, 90),
                          key: str = "ticker", ts: str = "datetime", full: bool = False,
                          prefix: str = "ma") -> DataFrame:
-    return df.withColumns({f"{prefix}{n}": moving_average(x, n, key, ts, full) for n in windows})
+    """Moving averages over row frames, computed per (key, chunk) so no key needs one task."""
+    cols = {f"{prefix}{n}": (lambda w, n=n: moving_average_over(w, x, n, full)) for n in windows}
+    return lookback(df, key, ts, max(windows) - 1, cols)
+
+
+def with_lag(df: DataFrame, x: str, out: str, k: int = 1, key: str = "ticker",
+             ts: str = "datetime") -> DataFrame:
+    """``out`` = ``x`` of the row ``k`` places earlier in its series (null for the first ``k``)."""
+    return lookback(df, key, ts, k, {out: lambda w: F.lag(x, k).over(w)})
 
 
 def first_difference(df: DataFrame, x: str = "close", key: str = "ticker",
                      ts: str = "datetime", out: str = "close_diff") -> DataFrame:
     """Change of ``x`` from the previous row of its series; rows without one are dropped."""
-    diff = F.col(x) - F.lag(x).over(series_window(key, ts))
-    return df.withColumn(out, diff).where(F.col(out).isNotNull())
+    diff = lookback(df, key, ts, 1, {out: lambda w: F.col(x) - F.lag(x).over(w)})
+    return diff.where(F.col(out).isNotNull())
 
 
 def day_grid(df: DataFrame, key: str, date: str, weekdays_only: bool = False) -> DataFrame:

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.positions import lookback
+
 Z95 = 1.96
 
 
@@ -25,10 +27,11 @@ def acf(df: DataFrame, x: str, key: str, order: str, nlags: int = 40) -> DataFra
     A constant series has null autocorrelation.
     """
     vals = df.where(F.col(x).isNotNull()).select(key, order, x)
-    w = Window.partitionBy(key).orderBy(order)
-    m = F.avg(x).over(Window.partitionBy(key))
-    lagged = vals.select(key, (F.col(x) - m).alias("_d"),
-                         *[(F.lag(x, k).over(w) - m).alias(f"_l{k}") for k in range(1, nlags + 1)])
+    means = vals.groupBy(key).agg(F.avg(x).alias("_m"))
+    lags = {f"_x{k}": (lambda w, k=k: F.lag(x, k).over(w)) for k in range(1, nlags + 1)}
+    m = F.col("_m")
+    lagged = lookback(vals, key, order, nlags, lags).join(means, key).select(
+        key, (F.col(x) - m).alias("_d"), *[(F.col(f"_x{k}") - m).alias(f"_l{k}") for k in range(1, nlags + 1)])
     sums = lagged.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("_d") * F.col("_d")).alias("_c0"),
         *[F.sum(F.col("_d") * F.col(f"_l{k}")).alias(f"_c{k}") for k in range(1, nlags + 1)])

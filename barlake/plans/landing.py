@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import is_weekend, prev_business_day, target_day
 from barlake.functions.text import norm_ticker
 from barlake.operators.bars import daily_series, key_versions, minute_bars, rollup_daily
+from barlake.operators.positions import POS, with_positions
 from barlake.operators.series import box_stats as box_stats_op
 from barlake.operators.series import box_stats_approx as box_stats_approx_op
 from barlake.plans.sql import DAILY_SERIES, MINUTE_BARS
@@ -98,9 +99,8 @@ def box_stats_approx(spark: SparkSession, root: str, accuracy: int = 10000) -> D
 
 def time_ordered_series(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's daily closes in time order with their 1-based position."""
-    w = Window.partitionBy("ticker").orderBy("datetime")
-    return daily_series(landing(spark, root)).select(
-        "ticker", "datetime", "close", F.row_number().over(w).alias("rn"))
+    bars = with_positions(daily_series(landing(spark, root)), "ticker", "datetime")
+    return bars.select("ticker", "datetime", "close", F.col(POS).cast("int").alias("rn"))
 
 
 TIME_ORDERED_SERIES_SQL = "WITH " + DAILY_SERIES + """

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.functions.calendar import weekdays_between
 from barlake.operators import metrics as M
+from barlake.operators import positions as P
 from barlake.operators import stats as S
-from barlake.functions.calendar import weekdays_between
 from barlake.operators.bars import daily_series
-from barlake.operators.series import (day_grid, fill_forward_back as fill_op, first_difference as diff_op,
-                                      interpolate_linear, seasonal_decompose as decompose_op,
-                                      series_window, with_moving_averages)
+from barlake.operators.series import day_grid
+from barlake.operators.series import fill_forward_back as fill_op
+from barlake.operators.series import first_difference as diff_op
+from barlake.operators.series import interpolate_linear
+from barlake.operators.series import seasonal_decompose as decompose_op
+from barlake.operators.series import with_lag, with_moving_averages
 from barlake.plans.sql import DAILY_SERIES
 from barlake.sources.tables import read_table
 
@@ -146,9 +150,8 @@ def stationarity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def last_value_pairs(spark: SparkSession, root: str) -> DataFrame:
     """(close, previous close) pairs of each ticker's daily series: a last-value predictor."""
-    bars = daily(spark, root)
-    return bars.select("ticker", "datetime", F.col("close").alias("y_true"),
-                       F.lag("close").over(series_window()).alias("y_pred"))
+    bars = with_lag(daily(spark, root), "close", "y_pred")
+    return bars.select("ticker", "datetime", F.col("close").alias("y_true"), "y_pred")
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -195,13 +198,15 @@ def rolling_volatility(spark: SparkSession, root: str, n: int = 20) -> DataFrame
     volatility is the sample standard deviation of the last ``n`` returns and
     is null unless all ``n`` are present.
     """
-    w = series_window()
+    staged = P.with_halo(P.with_positions(daily(spark, root), "ticker", "datetime"), n)
+    w = P.chunk_window("ticker")
     prev = F.lag("close").over(w)
     ok = (F.col("close") > 0) & (prev > 0)
-    bars = daily(spark, root).withColumn("log_return", F.when(ok, F.log(F.col("close") / prev)))
+    bars = staged.withColumn("log_return", F.when(ok, F.log(F.col("close") / prev)))
     frame = w.rowsBetween(1 - n, 0)
     vol = F.when(F.count("log_return").over(frame) == n, F.stddev_samp("log_return").over(frame))
-    return bars.select("ticker", "datetime", "log_return", vol.alias(f"vol{n}"))
+    out = P.drop_halo(bars.withColumn(f"vol{n}", vol))
+    return out.select("ticker", "datetime", "log_return", f"vol{n}")
 
 
 ROLLING_VOLATILITY_SQL = "WITH " + DAILY_SERIES + """,
