@@ -59,3 +59,33 @@ def lookback(df: DataFrame, key: str, order: str, halo: int, columns: dict,
     w = chunk_window(key)
     out = drop_halo(staged.withColumns({name: make(w) for name, make in columns.items()}))
     return out if keep_position else out.drop(POS)
+
+
+def with_neighbours(df: DataFrame, key: str, order: str, cols: list[str],
+                    chunk: int = CHUNK_ROWS) -> DataFrame:
+    """For each column ``c`` add ``_prev_c`` and ``_next_c``: the nearest rows at or before and at or
+    after the current row (by ``order``) where ``c`` is known, as structs ``(o, v)``.
+
+    A two-level scan: the last and first known value of every (key, chunk),
+    a prefix and suffix over that small table, then running windows inside
+    each chunk (ascending, and descending for the backward direction).
+    """
+    rows = with_positions(df, key, order).withColumn("_c", F.floor((F.col(POS) - 1) / chunk))
+    known = {c: F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("o"), F.col(c).alias("v")))
+             for c in cols}
+    summary = rows.groupBy(key, "_c").agg(
+        *[F.max(k).alias(f"_cl_{c}") for c, k in known.items()],
+        *[F.min(k).alias(f"_cf_{c}") for c, k in known.items()])
+    before = Window.partitionBy(key).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(key).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
+    edges = summary.select(key, "_c", *[F.max(f"_cl_{c}").over(before).alias(f"_pl_{c}") for c in cols],
+                           *[F.min(f"_cf_{c}").over(after).alias(f"_nf_{c}") for c in cols])
+    up = Window.partitionBy(key, "_c").orderBy(F.col(POS).asc()).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(key, "_c").orderBy(F.col(POS).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    inside = rows.withColumns({**{f"_ip_{c}": F.last(k, ignorenulls=True).over(up) for c, k in known.items()},
+                               **{f"_in_{c}": F.last(k, ignorenulls=True).over(down) for c, k in known.items()}})
+    out = inside.join(edges, [key, "_c"], "left")
+    out = out.withColumns({**{f"_prev_{c}": F.coalesce(f"_ip_{c}", f"_pl_{c}") for c in cols},
+                           **{f"_next_{c}": F.coalesce(f"_in_{c}", f"_nf_{c}") for c in cols}})
+    drop = ["_c", POS] + [f"_{p}_{c}" for c in cols for p in ("ip", "in", "pl", "nf")]
+    return out.drop(*drop)

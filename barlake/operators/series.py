@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import weekdays_between
-from barlake.operators.positions import lookback
+from barlake.operators.positions import CHUNK_ROWS, lookback, with_neighbours
 
 
 def series_window(key: str = "ticker", ts: str = "datetime"):
@@ -69,34 +69,29 @@ def day_grid(df: DataFrame, key: str, date: str, weekdays_only: bool = False) ->
     return span.select(key, F.explode(days).alias(date))
 
 
-def fill_forward_back(df: DataFrame, cols: list[str], key: str, order: str) -> DataFrame:
+def fill_forward_back(df: DataFrame, cols: list[str], key: str, order: str,
+                      chunk: int = CHUNK_ROWS) -> DataFrame:
     """Per key and column: carry the last earlier non-null forward, then fill the leading gap.
 
-    The backward fill is a running window over descending time, so every frame
-    is incremental (no unbounded-following frame recomputed per row).
+    Neighbours come from a chunked two-level scan, so a long series is never
+    held in one task and no frame is recomputed per row.
     """
-    fwd = Window.partitionBy(key).orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(key).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(fwd),
-                            F.last(c, ignorenulls=True).over(bwd)) for c in cols}
-    return df.withColumns(filled)
+    near = with_neighbours(df, key, order, cols, chunk)
+    filled = {c: F.coalesce(F.col(f"_prev_{c}.v"), F.col(f"_next_{c}.v")) for c in cols}
+    return near.withColumns(filled).drop(*[f"_{p}_{c}" for c in cols for p in ("prev", "next")])
 
 
-def interpolate_linear(df: DataFrame, x: str, key: str, date: str) -> DataFrame:
+def interpolate_linear(df: DataFrame, x: str, key: str, date: str, chunk: int = CHUNK_ROWS) -> DataFrame:
     """Linear interpolation by day between known values; trailing gap holds; leading gap stays null."""
-    fwd = Window.partitionBy(key).orderBy(F.col(date).asc()).rowsBetween(Window.unboundedPreceding, 0)
-    bwd = Window.partitionBy(key).orderBy(F.col(date).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    known = F.when(F.col(x).isNotNull(), F.struct(F.col(date).alias("d"), F.col(x).alias("v")))
-    prev = F.last(known, ignorenulls=True).over(fwd)
-    nxt = F.last(known, ignorenulls=True).over(bwd)
-    out = df.withColumns({"_p": prev, "_n": nxt})
-    span = F.datediff(F.col("_n.d"), F.col("_p.d"))
-    frac = F.datediff(F.col(date), F.col("_p.d")) / span
+    out = with_neighbours(df, key, date, [x], chunk)
+    p, n = f"_prev_{x}", f"_next_{x}"
+    span = F.datediff(F.col(f"{n}.o"), F.col(f"{p}.o"))
+    frac = F.datediff(F.col(date), F.col(f"{p}.o")) / span
     value = (F.when(F.col(x).isNotNull(), F.col(x))
-              .when(F.col("_p").isNull(), F.lit(None).cast("double"))
-              .when(F.col("_n").isNull(), F.col("_p.v"))
-              .otherwise(F.col("_p.v") + (F.col("_n.v") - F.col("_p.v")) * frac))
-    return out.withColumn(x, value).drop("_p", "_n")
+              .when(F.col(p).isNull(), F.lit(None).cast("double"))
+              .when(F.col(n).isNull(), F.col(f"{p}.v"))
+              .otherwise(F.col(f"{p}.v") + (F.col(f"{n}.v") - F.col(f"{p}.v")) * frac))
+    return out.withColumn(x, value).drop(p, n)
 
 
 def box_stats(df: DataFrame, key: str, x: str) -> DataFrame:

@@ -239,3 +239,34 @@ SELECT ticker, first_date, last_date,
        (SELECT count(*) FROM generate_series(first_date, last_date, INTERVAL 1 DAY) g(x)
         WHERE isodow(x) <= 5) - n_bars AS n_missing
 FROM s"""
+
+
+DAILY_INTERPOLATE_SQL = "WITH " + DAILY_SERIES + """,
+bars AS (SELECT ticker, CAST(datetime AS DATE) AS date, close FROM daily),
+span AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM bars GROUP BY 1),
+grid AS (SELECT ticker, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+g AS (SELECT g.ticker, g.date, b.close FROM grid g LEFT JOIN bars b USING (ticker, date)),
+n AS (SELECT *,
+        last(CASE WHEN close IS NOT NULL THEN date END IGNORE NULLS) OVER up AS pd,
+        last(close IGNORE NULLS) OVER up AS pv,
+        first(CASE WHEN close IS NOT NULL THEN date END IGNORE NULLS) OVER down AS nd,
+        first(close IGNORE NULLS) OVER down AS nv
+      FROM g WINDOW up AS (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING),
+                    down AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT ticker, date,
+       CASE WHEN close IS NOT NULL THEN close WHEN pv IS NULL THEN NULL WHEN nv IS NULL THEN pv
+            ELSE pv + (nv - pv) * (date - pd) / (nd - pd) END AS close
+FROM n"""
+
+SEASONAL_DECOMPOSE_SQL = "WITH i AS (" + DAILY_INTERPOLATE_SQL + """),
+x AS (SELECT * FROM i WHERE close IS NOT NULL),
+t AS (SELECT ticker, date, close, row_number() OVER w - 1 AS pos, count(*) OVER (PARTITION BY ticker) AS n,
+             CASE WHEN count(close) OVER f = 31
+                  THEN (sum(close) OVER f - 0.5 * (lag(close, 15) OVER w + lead(close, 15) OVER w)) / 30 END AS trend
+      FROM x WINDOW w AS (PARTITION BY ticker ORDER BY date),
+                    f AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 15 PRECEDING AND 15 FOLLOWING)),
+k AS (SELECT * FROM t WHERE n >= 60),
+p AS (SELECT ticker, pos % 30 AS phase, avg(close - trend) AS pm FROM k WHERE trend IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT ticker, phase, pm - avg(pm) OVER (PARTITION BY ticker) AS seasonal FROM p)
+SELECT k.ticker, k.date, k.close AS observed, k.trend, s.seasonal, k.close - k.trend - s.seasonal AS resid
+FROM k LEFT JOIN s ON s.ticker = k.ticker AND s.phase = k.pos % 30"""

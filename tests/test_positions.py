@@ -45,3 +45,15 @@ def test_running_max_with_tiny_chunks(spark):
     want = df.select("k", "o", F.max("x").over(plain).alias("m"))
     got = running_max_before(df, "k", "o", "x", "m", chunk=7 * 86400).select("k", "o", "m")
     assert sorted(want.collect()) == sorted(got.collect())
+
+
+def test_fills_with_tiny_chunks(spark):
+    from barlake.operators.series import fill_forward_back, interpolate_linear
+    df = rows(spark).withColumn("d", F.to_date("t")).drop("t")
+    big = fill_forward_back(df, ["x"], "k", "d").select("k", "d", "x")
+    small = fill_forward_back(df, ["x"], "k", "d", chunk=7).select("k", "d", "x")
+    assert sorted(big.collect()) == sorted(small.collect())
+    big = interpolate_linear(df, "x", "k", "d").select("k", "d", "x")
+    small = interpolate_linear(df, "x", "k", "d", chunk=7).select("k", "d", "x")
+    assert sorted(big.collect()) == sorted(small.collect())
+    assert big.where("k = 'ONE'").first().x is None
