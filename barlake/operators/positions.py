@@ -30,16 +30,22 @@ def with_positions(df: DataFrame, key: str, order: str) -> DataFrame:
                 .drop("_b", "_s"))
 
 
-def with_halo(df: DataFrame, halo: int, chunk: int = CHUNK_ROWS) -> DataFrame:
+def with_halo(df: DataFrame, halo: int, chunk: int = CHUNK_ROWS, ahead: int = 0) -> DataFrame:
     """Assign chunk ``_c`` by position and copy the last ``halo`` rows of each chunk into the next
-    (marked ``_halo``), so windows looking back up to ``halo`` rows are exact per (key, chunk)."""
-    if halo >= chunk:
+    and the first ``ahead`` rows into the previous (marked ``_halo``), so windows reaching up to
+    ``halo`` rows back and ``ahead`` rows forward are exact per (key, chunk)."""
+    if halo >= chunk or ahead >= chunk:
         raise ValueError("halo must be smaller than the chunk")
     c = F.floor((F.col(POS) - 1) / chunk)
-    own = df.withColumn("_c", c).withColumn("_halo", F.lit(False))
-    tail = ((F.col(POS) - 1) % chunk) >= (chunk - halo)
-    copies = df.where(tail).withColumn("_c", c + 1).withColumn("_halo", F.lit(True))
-    return own.unionByName(copies) if halo > 0 else own
+    off = (F.col(POS) - 1) % chunk
+    out = df.withColumn("_c", c).withColumn("_halo", F.lit(False))
+    if halo > 0:
+        out = out.unionByName(df.where(off >= chunk - halo).withColumn("_c", c + 1)
+                                .withColumn("_halo", F.lit(True)))
+    if ahead > 0:
+        out = out.unionByName(df.where((off < ahead) & (c > 0)).withColumn("_c", c - 1)
+                                .withColumn("_halo", F.lit(True)))
+    return out
 
 
 def chunk_window(key: str):

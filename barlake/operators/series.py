@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import weekdays_between
-from barlake.operators.positions import CHUNK_ROWS, lookback, with_neighbours
+from barlake.operators.positions import (CHUNK_ROWS, POS, chunk_window, drop_halo, lookback,
+                                        with_halo, with_neighbours, with_positions)
 
 
 def series_window(key: str = "ticker", ts: str = "datetime"):
@@ -127,16 +128,20 @@ def box_stats_approx(df: DataFrame, key: str, x: str, accuracy: int = 10000) ->
                     F.col("_q")[2].alias("q3"))
 
 
-def seasonal_decompose(df: DataFrame, x: str, key: str, order: str, period: int = 30) -> DataFrame:
+def seasonal_decompose(df: DataFrame, x: str, key: str, order: str, period: int = 30,
+                       chunk: int = CHUNK_ROWS) -> DataFrame:
     """Additive decomposition: centred moving-average trend, mean seasonal profile, residual.
 
     For an even period the trend averages ``period + 1`` rows with half weight
-    at both ends.  Each key needs at least ``2 * period`` rows.
+    at both ends.  Each key needs at least ``2 * period`` rows.  The centred
+    window runs per (key, chunk) with ``period // 2`` rows copied in from each
+    neighbouring chunk, so long series are split across tasks.
     """
     half = period // 2
-    w = Window.partitionBy(key).orderBy(order)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    staged = with_halo(with_positions(df, key, order), half, chunk, ahead=half)
+    w = chunk_window(key)
     frame = w.rowsBetween(-half, half)
-    pos = F.row_number().over(w) - 1
     total = F.sum(x).over(frame)
     full = F.count(x).over(frame) == 2 * half + 1
     if period % 2 == 0:
@@ -144,13 +149,12 @@ def seasonal_decompose(df: DataFrame, x: str, key: str, order: str, period: int
         trend = F.when(full, (total - ends) / period)
     else:
         trend = F.when(full, total / period)
-    base = df.withColumns({"_t": pos, "trend": trend,
-                           "_n": F.count(F.lit(1)).over(Window.partitionBy(key))})
-    base = base.where(F.col("_n") >= 2 * period).withColumn("_phase", F.col("_t") % period)
+    base = drop_halo(staged.withColumn("trend", trend)).join(counts, key)
+    base = base.where(F.col("_n") >= 2 * period).withColumn("_phase", (F.col(POS) - 1) % period)
     phase = (base.where(F.col("trend").isNotNull())
                  .groupBy(key, "_phase").agg(F.avg(F.col(x) - F.col("trend")).alias("_pm")))
     centred = phase.withColumn(
         "seasonal", F.col("_pm") - F.avg("_pm").over(Window.partitionBy(key)))
     out = base.join(centred.select(key, "_phase", "seasonal"), [key, "_phase"], "left")
     return out.withColumn("resid", F.col(x) - F.col("trend") - F.col("seasonal")).drop(
-        "_t", "_n", "_phase")
+        POS, "_n", "_phase")

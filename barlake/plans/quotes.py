@@ -12,6 +12,7 @@ from barlake.functions.text import parse_volume as parse_volume_text
 from barlake.operators import metrics as M
 from barlake.operators import models as ML
 from barlake.operators.features import chronological_split
+from barlake.operators.positions import POS, with_positions
 from barlake.operators.series import day_grid, fill_forward_back
 from barlake.session import work_dir
 from barlake.sources.quotes import QUOTE_COLUMNS, parse_quotes
@@ -153,9 +154,9 @@ def forest_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> Dat
     """Per ticker, five contiguous folds in date order; a forest per fold scored by RMSE."""
     base = work_dir(spark, "forest_cv")
     grid = quote_business_grid(spark, root)
-    w = Window.partitionBy("ticker").orderBy("date")
-    n = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
-    grid = grid.withColumn("fold", fold_of(F.row_number().over(w) - 1, n, folds))
+    counts = grid.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
+    grid = with_positions(grid, "ticker", "date").join(counts, "ticker")
+    grid = grid.withColumn("fold", fold_of(F.col(POS) - 1, F.col("_n"), folds)).drop(POS, "_n")
     grid.write.parquet(f"{base}/grid")
     grid = spark.read.parquet(f"{base}/grid")
     jobs = [(t, f) for t in tickers_of(grid) for f in range(folds)]

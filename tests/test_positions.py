@@ -57,3 +57,17 @@ def test_fills_with_tiny_chunks(spark):
     small = interpolate_linear(df, "x", "k", "d", chunk=7).select("k", "d", "x")
     assert sorted(big.collect()) == sorted(small.collect())
     assert big.where("k = 'ONE'").first().x is None
+
+
+def test_decomposition_with_tiny_chunks(spark):
+    import math
+    from barlake.operators.series import seasonal_decompose
+    data = [("A", dt.date(2020, 1, 1) + dt.timedelta(days=i), float(math.sin(i / 4.0) + i * 0.01))
+            for i in range(95)]
+    df = spark.createDataFrame(data, "k string, d date, x double")
+    cols = ["k", "d", "trend", "seasonal", "resid"]
+    big = seasonal_decompose(df, "x", "k", "d", 30).select(*cols)
+    small = seasonal_decompose(df, "x", "k", "d", 30, chunk=20).select(*cols)
+    def norm(rows):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+    assert norm(big.collect()) == norm(small.collect())
