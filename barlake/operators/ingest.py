@@ -67,20 +67,23 @@ def land_batch(spark: SparkSession, messages: DataFrame, paths: LandingPaths,
                batch_id: str = "0") -> DataFrame:
     """Land one batch of feed messages; returns the rows this batch lands.
 
-    Steps, each safe to repeat: quarantine rejected messages (overwriting this
-    batch's quarantine slice); stage the batch's new bars once (a replayed
-    batch reuses its committed stage); append staged bars whose key is not in
+    Steps, each safe to repeat: decode the batch once into a staged table;
+    quarantine rejected messages (overwriting this batch's quarantine slice);
+    stage the batch's new bars once (a replayed batch reuses its committed stage); append staged bars whose key is not in
     the landing table yet, with ids above every id given out so far; record
     the new id high-water mark; then advance the saved progress from the
     staged bars, never backwards.  Existing keys are read only from the months
     the batch touches, so a batch never scans the whole landing table.
     """
     ensure_tables(spark, paths)
-    decoded = decode_feed(messages)
-    (decoded.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
-            .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
     stage = f"{paths.staging}/batch={batch_id}"
     if not exists(spark, f"{stage}/_SUCCESS"):
+        # Decode once into a staged table; quarantine, months and new bars all read it.
+        decoded_path = f"{paths.staging}_decoded/batch={batch_id}"
+        decode_feed(messages).write.mode("overwrite").parquet(decoded_path)
+        decoded = spark.read.parquet(decoded_path)
+        (decoded.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
+                .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
         valid = decoded.where(F.col("reason").isNull())
         table = store.read_landing(spark, paths.landing)
         nearby = table.where(F.col("month").isin(touched_months(valid)))

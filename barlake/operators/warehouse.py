@@ -100,7 +100,7 @@ def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool
 
     winners = first_by(bars.select("id", "ticker", "datetime", *PRICES, "volume"),
                        ["ticker", "datetime"], "id")
-    months = months_of(winners, "datetime")
+    months = months_of(bars, "datetime")
     stocks = winners.select("ticker").distinct().select(stock_key(F.col("ticker")).alias("stock_id"),
                                                         "ticker")
     stored_stocks = read_table_as(spark, paths.dim_stock, DIM_STOCK_SCHEMA).select("ticker")
