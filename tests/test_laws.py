@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barlake.functions.records import connect_record, wrap_envelope
-from barlake.operators import stats as S
 from barlake.operators.bars import daily_series
 from barlake.plans import connect, feed, forecast, ingest, landing, series
 from barlake.sources.tables import read_table
