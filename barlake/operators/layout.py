@@ -53,3 +53,16 @@ def partition_stats(spark: SparkSession, path: str, part: str) -> DataFrame:
                                            F.col("_metadata.file_size").alias("_s"))
     per_file = rows.groupBy(part, "_f").agg(F.count(F.lit(1)).alias("_n"), F.max("_s").alias("_s"))
     return per_file.groupBy(part).agg(F.sum("_n").alias("row_count"), F.sum("_s").alias("total_bytes"))
+
+
+def read_time_range(spark: SparkSession, path: str, ts: str, start: dt.datetime, end: dt.datetime,
+                    part: str = "partition_year") -> DataFrame:
+    """Rows of a year-partitioned table with ``start <= ts < end``.
+
+    The matching year partitions are named explicitly, so only their files are
+    listed and read; the time predicate itself is pushed to the Parquet scan.
+    """
+    years = list(range(start.year, (end - dt.timedelta(microseconds=1)).year + 1))
+    rows = spark.read.parquet(path).where(F.col(part).isin(years))
+    return rows.where((F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
+                      & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))

@@ -42,3 +42,13 @@ def test_star_load_twice_changes_nothing(spark, small):
     W.load_star(spark, bars, paths)
     assert counts == [spark.read.parquet(p).count() for p in vars(paths).values()]
     assert spark.read.parquet(paths.dim_price).count() == spark.read.parquet(paths.fact_stock).count()
+
+
+def test_change_merge_twice_changes_nothing(spark, odd):
+    from barlake.operators import cdc as C
+    base = work_dir(spark, "test_cdc")
+    changes = C.latest_changes(read_table(spark, odd, "change_events"))
+    C.merge_changes(spark, changes, f"{base}/state", f"{base}/s1")
+    once = sorted(C.current_rows(spark.read.parquet(f"{base}/state")).collect())
+    C.merge_changes(spark, changes, f"{base}/state", f"{base}/s2")
+    assert once == sorted(C.current_rows(spark.read.parquet(f"{base}/state")).collect())

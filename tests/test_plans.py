@@ -27,3 +27,16 @@ def test_year_partitions_are_pruned(spark, small):
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(partition_year" in plan
     assert df.where(F.year("transaction_time") != 2024).count() == 0
+
+
+def test_time_range_reader_prunes_years(spark, small):
+    import datetime as dt
+    from barlake.operators.layout import read_time_range
+    fact, _ = snowflake.load_fact_partitions(spark, small)
+    df = read_time_range(spark, fact, "transaction_time", dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1))
+    plan = plan_text(df)
+    assert "PartitionFilters: [isnotnull(partition_year" in plan and "PushedFilters" in plan
+    assert df.where(F.month("transaction_time") != 3).count() == 0
+    want = spark.read.parquet(fact).where((F.col("transaction_time") >= "2024-03-01")
+                                          & (F.col("transaction_time") < "2024-04-01")).count()
+    assert df.count() == want
