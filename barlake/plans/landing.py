@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import is_weekend, prev_business_day, target_day
@@ -230,3 +230,56 @@ SELECT ticker, CAST(date_trunc('day', datetime) AS TIMESTAMP) AS datetime, count
        sum(close * volume) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL)
          / nullif(sum(volume) FILTER (WHERE close IS NOT NULL AND volume IS NOT NULL), 0) AS vwap
 FROM minutes GROUP BY 1, 2"""
+
+
+# Regular session of the minute bars, as wall-clock times: first and last minute.
+SESSION_OPEN = dt.time(9, 30)
+SESSION_LAST_MINUTE = dt.time(15, 59)
+
+
+def intraday_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and trading day, minute bars on the 09:30-15:59 grid with missing minutes filled.
+
+    A trading day is a day with at least one minute bar.  A missing minute
+    becomes a flat bar at the previous close (open = high = low = close) with
+    zero volume and ``filled`` set; minutes before the day's first bar stay
+    empty.  Each fill window is one ticker-day (at most 390 rows).
+    """
+    bars = minute_bars(landing(spark, root)).select("ticker", "datetime", "open", "high", "low", "close",
+                                                    "volume")
+    day = F.date_trunc("day", "datetime").cast("timestamp_ntz")
+    days = bars.select("ticker", day.alias("_day")).distinct()
+    first = F.col("_day") + F.make_dt_interval(F.lit(0), F.lit(SESSION_OPEN.hour), F.lit(SESSION_OPEN.minute))
+    last = F.col("_day") + F.make_dt_interval(F.lit(0), F.lit(SESSION_LAST_MINUTE.hour),
+                                              F.lit(SESSION_LAST_MINUTE.minute))
+    grid = days.select("ticker", "_day", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE")))
+                       .alias("datetime"))
+    marked = bars.withColumn("_bar", F.lit(True))
+    rows = grid.join(marked, ["ticker", "datetime"], "left")
+    w = Window.partitionBy("ticker", "_day").orderBy("datetime").rowsBetween(Window.unboundedPreceding, -1)
+    prev_close = F.last("close", ignorenulls=True).over(w)
+    missing = F.col("_bar").isNull()
+    filled_price = {c: F.when(missing, prev_close).otherwise(F.col(c)) for c in ("open", "high", "low", "close")}
+    out = rows.withColumns({**filled_price,
+                            "volume": F.when(missing & prev_close.isNotNull(), F.lit(0).cast("bigint"))
+                                       .otherwise(F.col("volume")),
+                            "filled": missing & prev_close.isNotNull()})
+    return out.select("ticker", "datetime", "open", "high", "low", "close", "volume", "filled")
+
+
+INTRADAY_GAP_FILL_SQL = "WITH " + MINUTE_BARS + """,
+days AS (SELECT DISTINCT ticker, date_trunc('day', datetime) AS d FROM minutes),
+grid AS (SELECT ticker, d, unnest(generate_series(d + INTERVAL 9 HOUR + INTERVAL 30 MINUTE,
+                                                  d + INTERVAL 15 HOUR + INTERVAL 59 MINUTE,
+                                                  INTERVAL 1 MINUTE)) AS datetime FROM days),
+g AS (SELECT g.ticker, g.d, CAST(g.datetime AS TIMESTAMP) AS datetime, m.open, m.high, m.low, m.close,
+             m.volume, m.ticker IS NOT NULL AS present
+      FROM grid g LEFT JOIN minutes m ON m.ticker = g.ticker AND m.datetime = g.datetime),
+p AS (SELECT *, last(close IGNORE NULLS) OVER (PARTITION BY ticker, d ORDER BY datetime
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pc FROM g)
+SELECT ticker, datetime,
+       CASE WHEN present THEN open ELSE pc END AS open, CASE WHEN present THEN high ELSE pc END AS high,
+       CASE WHEN present THEN low ELSE pc END AS low, CASE WHEN present THEN close ELSE pc END AS close,
+       CASE WHEN NOT present AND pc IS NOT NULL THEN CAST(0 AS BIGINT) ELSE volume END AS volume,
+       NOT present AND pc IS NOT NULL AS filled
+FROM p"""
