@@ -80,7 +80,11 @@ def land_batch(spark: SparkSession, messages: DataFrame, paths: LandingPaths,
     if not exists(spark, f"{stage}/_SUCCESS"):
         # Decode once into a staged table; quarantine, months and new bars all read it.
         decoded_path = f"{paths.staging}_decoded/batch={batch_id}"
-        decode_feed(messages).write.mode("overwrite").parquet(decoded_path)
+        decoded = decode_feed(messages)
+        # Only rejected messages keep their text (for the quarantine); valid ones are typed bars.
+        decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        decoded.select("offset", "value", "reason", *LANDED[1:]).write.mode("overwrite").parquet(
+            decoded_path)
         decoded = spark.read.parquet(decoded_path)
         (decoded.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
                 .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
