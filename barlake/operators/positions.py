@@ -58,10 +58,10 @@ def drop_halo(df: DataFrame) -> DataFrame:
 
 
 def lookback(df: DataFrame, key: str, order: str, halo: int, columns: dict,
-             chunk: int = CHUNK_ROWS, keep_position: bool = False) -> DataFrame:
+             chunk: int = CHUNK_ROWS, keep_position: bool = False, ahead: int = 0) -> DataFrame:
     """Add window ``columns`` (built by functions of the chunk window spec) that look back at
-    most ``halo`` rows; exact for keys of any size."""
-    staged = with_halo(with_positions(df, key, order), halo, chunk)
+    most ``halo`` rows (and forward at most ``ahead``); exact for keys of any size."""
+    staged = with_halo(with_positions(df, key, order), halo, chunk, ahead)
     w = chunk_window(key)
     out = drop_halo(staged.withColumns({name: make(w) for name, make in columns.items()}))
     return out if keep_position else out.drop(POS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import weekdays_between
 from barlake.operators import metrics as M
+from barlake.operators.adf import adf
 from barlake.operators import positions as P
 from barlake.operators import stats as S
 from barlake.operators.bars import daily_series
@@ -143,8 +144,8 @@ def pacf(spark: SparkSession, root: str, nlags: int = 40) -> DataFrame:
 def stationarity_report(spark: SparkSession, root: str) -> DataFrame:
     """ADF unit-root test of each ticker's daily close and of its first difference."""
     bars = daily(spark, root)
-    levels = S.adf(bars, "close", "ticker", "datetime", "close")
-    diffs = S.adf(diff_op(bars, "close"), "close_diff", "ticker", "datetime", "diff")
+    levels = adf(bars, "close", "ticker", "datetime", "close")
+    diffs = adf(diff_op(bars, "close"), "close_diff", "ticker", "datetime", "diff")
     return levels.unionByName(diffs)
 
 
