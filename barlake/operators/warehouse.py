@@ -98,9 +98,13 @@ def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool
         create_if_absent(spark, paths.dim_price, DIM_PRICE_SCHEMA)
     create_if_absent(spark, paths.fact_stock, fact_schema)
 
-    winners = first_by(bars.select("id", "ticker", "datetime", *PRICES, "volume"),
-                       ["ticker", "datetime"], "id")
-    months = months_of(bars, "datetime")
+    # The first bar per (ticker, datetime) feeds both the stock dimension and the facts: stage it
+    # once so the deduplication runs once per load.
+    staged_winners = paths.fact_stock + "._winners"
+    first_by(bars.select("id", "ticker", "datetime", *PRICES, "volume"), ["ticker", "datetime"], "id") \
+        .write.mode("overwrite").parquet(staged_winners)
+    winners = spark.read.parquet(staged_winners)
+    months = months_of(winners, "datetime")
     stocks = winners.select("ticker").distinct().select(stock_key(F.col("ticker")).alias("stock_id"),
                                                         "ticker")
     stored_stocks = read_table_as(spark, paths.dim_stock, DIM_STOCK_SCHEMA).select("ticker")
