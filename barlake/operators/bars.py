@@ -19,15 +19,18 @@ BAR_COLUMNS = ("ticker", "datetime", "timeframe") + VALUE_COLUMNS
 
 
 def first_by(df: DataFrame, keys: list[str], order: str, cols: list[str] | None = None,
-             keep_order: bool = True) -> DataFrame:
-    """One row per key: the row with the smallest ``order`` value.
+             keep_order: bool = True, keep: str = "first") -> DataFrame:
+    """One row per key: the row with the smallest ``order`` value (``keep="last"``: the largest).
 
-    A hash aggregate with ``min_by`` (partial aggregation before the shuffle),
-    so a key repeated many times never gathers its rows in one task.
+    A hash aggregate with ``min_by``/``max_by`` (partial aggregation before the
+    shuffle), so a key repeated many times never gathers its rows in one task.
     """
+    if keep not in ("first", "last"):
+        raise ValueError("keep must be 'first' or 'last'")
+    pick, edge = (F.min_by, F.min) if keep == "first" else (F.max_by, F.max)
     cols = [c for c in (cols or df.columns) if c not in keys and c != order]
-    packed = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row")
-    out = df.groupBy(*keys).agg(F.min(order).alias(order), packed)
+    packed = pick(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_row")
+    out = df.groupBy(*keys).agg(edge(order).alias(order), packed)
     select = [*keys] + ([order] if keep_order else []) + [f"_row.{c}" for c in cols]
     return out.select(*select)
 

@@ -26,9 +26,10 @@ class LandingPaths:
     staging: str
 
 
-def new_bars(valid: DataFrame, existing: DataFrame) -> DataFrame:
-    """Bars whose (ticker, datetime) is not landed yet; among repeats the lowest offset wins."""
-    first = first_by(valid.select("offset", *LANDED[1:]), ["ticker", "datetime"], "offset")
+def new_bars(valid: DataFrame, existing: DataFrame, keep: str = "first") -> DataFrame:
+    """Bars whose (ticker, datetime) is not landed yet; among repeats the lowest offset wins
+    (``keep="last"``: the latest revision in the batch wins).  Landed keys are never replaced."""
+    first = first_by(valid.select("offset", *LANDED[1:]), ["ticker", "datetime"], "offset", keep=keep)
     first = first.withColumnRenamed("offset", "seq")
     keys = (existing.where(F.col("ticker").isNotNull() & F.col("datetime").isNotNull())
                     .select(norm_ticker(F.col("ticker")).alias("ticker"), "datetime"))

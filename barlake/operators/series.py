@@ -17,6 +17,14 @@ from barlake.operators.positions import (CHUNK_ROWS, POS, chunk_window, drop_hal
                                         with_halo, with_neighbours, with_positions)
 
 
+def concat_series(*frames: DataFrame) -> DataFrame:
+    """Stack series by column name, keeping duplicates; a column missing from a part is null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def series_window(key: str = "ticker", ts: str = "datetime"):
     return Window.partitionBy(key).orderBy(ts)
 

@@ -206,3 +206,12 @@ def test_empty_and_one_row_series(spark, n):
         [], "ticker string, datetime timestamp_ntz, close double")
     assert with_moving_averages(df, "close", (3,)).count() == n
     assert S.acf(df, "close", "ticker", "datetime").where(F.col("lag") > 0).count() == 0
+
+
+def test_keep_last_and_concat(spark):
+    from barlake.operators.series import concat_series
+    df = spark.createDataFrame([(1, "A", D(2024, 1, 2), 10.0), (2, "A", D(2024, 1, 2), 11.0)],
+                               "id long, ticker string, datetime timestamp_ntz, close double")
+    assert first_by(df, ["ticker", "datetime"], "id", keep="last").first().close == 11.0
+    both = concat_series(df, df.drop("close"))
+    assert both.count() == 4 and both.where("close IS NULL").count() == 2
