@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 FOREST_TREES = 100
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
+# Memory for the node statistics of one training pass: more lets MLlib split more tree nodes per
+# pass, so deep forests need fewer passes (Spark jobs).
+FOREST_NODE_MEMORY_MB = 1024
 
 
 def forest_pipeline(features: list[str], label: str) -> Pipeline:
@@ -27,7 +30,8 @@ def forest_pipeline(features: list[str], label: str) -> Pipeline:
     forest = RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="y_pred",
                                    numTrees=FOREST_TREES, seed=FOREST_SEED,
                                    featureSubsetStrategy="all", maxDepth=FOREST_MAX_DEPTH,
-                                   minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True)
+                                   minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
+                                   maxMemoryInMB=FOREST_NODE_MEMORY_MB)
     return Pipeline(stages=[assembler, forest])
 
 
@@ -40,7 +44,7 @@ def fit_forest(train: DataFrame, features: list[str], label: str) -> PipelineMod
     return forest_pipeline(features, label).fit(complete_features(train, features))
 
 
-def per_key(keys: list, work, parallel: int = 4) -> list:
+def per_key(keys: list, work, parallel: int = 8) -> list:
     """Run ``work(key)`` for each key, a few concurrent Spark jobs at a time."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(keys) or 1))) as pool:
         return list(pool.map(work, keys))
