@@ -30,8 +30,11 @@ def stock_key(ticker: Column) -> Column:
     return F.xxhash64(F.lit("stock"), ticker)
 
 
-def date_key(ts: Column) -> Column:
-    return F.xxhash64(F.lit("date"), ts)
+def date_key(ts: Column, timeframe: Column | None = None) -> Column:
+    """Key of the date dimension: by time alone, or by time and timeframe when given."""
+    if timeframe is None:
+        return F.xxhash64(F.lit("date"), ts)
+    return F.xxhash64(F.lit("date"), ts, timeframe)
 
 
 def price_key(ticker: Column, ts: Column) -> Column:
@@ -85,11 +88,14 @@ def months_of(df: DataFrame, ts: str) -> list:
     return sorted(r[0] for r in df.select(month_of(F.col(ts))).distinct().collect() if r[0] is not None)
 
 
-def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool = False) -> None:
+def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool = False,
+              date_per_timeframe: bool = False) -> None:
     """Load ``bars`` (ticker, datetime, timeframe, prices, volume, id) into the star.
 
-    Per (ticker, datetime) the lowest id wins; the date dimension is keyed by
-    time alone and keeps the timeframe of the lowest-id bar at that time.
+    Per (ticker, datetime) the lowest id wins.  By default the date dimension
+    is keyed by time alone and keeps the timeframe of the lowest-id bar at that
+    time; with ``date_per_timeframe`` it is keyed by (time, timeframe), so bars
+    of different timeframes at the same instant keep their own.
     """
     fact_schema = WIDE_FACT_SCHEMA if wide else FACT_STOCK_SCHEMA
     create_if_absent(spark, paths.dim_stock, DIM_STOCK_SCHEMA)
@@ -101,8 +107,8 @@ def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool
     # The first bar per (ticker, datetime) feeds both the stock dimension and the facts: stage it
     # once so the deduplication runs once per load.
     staged_winners = paths.fact_stock + "._winners"
-    first_by(bars.select("id", "ticker", "datetime", *PRICES, "volume"), ["ticker", "datetime"], "id") \
-        .write.mode("overwrite").parquet(staged_winners)
+    first_by(bars.select("id", "ticker", "datetime", "timeframe", *PRICES, "volume"),
+             ["ticker", "datetime"], "id").write.mode("overwrite").parquet(staged_winners)
     winners = spark.read.parquet(staged_winners)
     months = months_of(winners, "datetime")
     stocks = winners.select("ticker").distinct().select(stock_key(F.col("ticker")).alias("stock_id"),
@@ -110,15 +116,21 @@ def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool
     stored_stocks = read_table_as(spark, paths.dim_stock, DIM_STOCK_SCHEMA).select("ticker")
     append(stocks.join(stored_stocks, "ticker", "left_anti"), paths.dim_stock, DIM_STOCK_SCHEMA)
 
-    dates = first_by(bars.select("id", "datetime", "timeframe"), ["datetime"], "id", keep_order=False)
-    dates = dates.select(date_key(F.col("datetime")).alias("date_id"), F.col("datetime").alias("date"),
+    if date_per_timeframe:
+        dates = winners.select("datetime", "timeframe").distinct()
+        date_cols, key_of = ["date", "timeframe"], (lambda c: date_key(c("datetime"), c("timeframe")))
+    else:
+        dates = first_by(bars.select("id", "datetime", "timeframe"), ["datetime"], "id", keep_order=False)
+        date_cols, key_of = ["date"], (lambda c: date_key(c("datetime")))
+    dates = dates.select(key_of(F.col).alias("date_id"), F.col("datetime").alias("date"),
                          "timeframe", month_of(F.col("datetime")).alias("month"))
     stored_dates = (read_table_as(spark, paths.dim_date, DIM_DATE_SCHEMA)
-                    .where(F.col("month").isin(months)).select("date"))
-    append(dates.join(stored_dates, "date", "left_anti"), paths.dim_date, DIM_DATE_SCHEMA)
+                    .where(F.col("month").isin(months)).select(*date_cols))
+    append(dates.join(stored_dates, date_cols, "left_anti"), paths.dim_date, DIM_DATE_SCHEMA)
 
-    facts = winners.select(stock_key(F.col("ticker")).alias("stock_id"),
-                           date_key(F.col("datetime")).alias("date_id"),
+    fact_date = (date_key(F.col("datetime"), F.col("timeframe")) if date_per_timeframe
+                 else date_key(F.col("datetime")))
+    facts = winners.select(stock_key(F.col("ticker")).alias("stock_id"), fact_date.alias("date_id"),
                            price_key(F.col("ticker"), F.col("datetime")).alias("price_id"),
                            *PRICES, "volume", month_of(F.col("datetime")).alias("month"))
     stored = (read_table_as(spark, paths.fact_stock, fact_schema)

@@ -52,3 +52,22 @@ def test_change_merge_twice_changes_nothing(spark, odd):
     once = sorted(C.current_rows(spark.read.parquet(f"{base}/state")).collect())
     C.merge_changes(spark, changes, f"{base}/state", f"{base}/s2")
     assert once == sorted(C.current_rows(spark.read.parquet(f"{base}/state")).collect())
+
+
+def test_date_dimension_per_timeframe_keeps_own_timeframes(spark):
+    import datetime as dt
+    # Two bars of different timeframes at the same instant, and a later one.
+    t0 = dt.datetime(2024, 1, 2, 10, 0)
+    rows = [(1, "A", t0, "1h", 1.0, 1.0, 1.0, 1.0, 10), (2, "B", t0, "1m", 2.0, 2.0, 2.0, 2.0, 20),
+            (3, "A", t0 + dt.timedelta(hours=1), "1h", 3.0, 3.0, 3.0, 3.0, 30)]
+    bars = spark.createDataFrame(rows, "id long, ticker string, datetime timestamp_ntz, timeframe string, "
+                                       "open double, high double, low double, close double, volume bigint")
+    shared = W.StarPaths.under(work_dir(spark, "test_star_shared"))
+    W.load_star(spark, bars, shared)
+    assert {r.timeframe for r in W.read_star(spark, shared).where("ticker = 'B'").collect()} == {"1h"}
+    own = W.StarPaths.under(work_dir(spark, "test_star_own"))
+    W.load_star(spark, bars, own, date_per_timeframe=True)
+    got = {(r.ticker, r.timeframe) for r in W.read_star(spark, own).collect()}
+    assert got == {("A", "1h"), ("B", "1m")} and W.read_star(spark, own).count() == 3
+    W.load_star(spark, bars, own, date_per_timeframe=True)
+    assert W.read_star(spark, own).count() == 3
