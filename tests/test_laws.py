@@ -128,3 +128,16 @@ def test_lstm_fit_history_laws(spark, small):
         vals = [r.val_loss for r in hist.where(F.col("ticker") == ticker).orderBy("epoch").collect()]
         if len(vals) < 50:
             assert min(vals[-5:]) >= min(vals[:-5])
+
+
+def test_train_only_scaler_ignores_test_rows(spark, small):
+    from barlake.plans.star import star_daily_features
+    from barlake.session import work_dir
+    rows = star_daily_features(spark, small).select("ticker", "datetime", "close", "ma30", "ma90")
+    train = forecast.training_rows(rows)
+    split = forecast.chronological_split(spark, small)
+    first_test = split.where("split = 'test'").groupBy("ticker").agg(F.min("datetime").alias("t0"))
+    assert train.join(first_test, "ticker").where(F.col("datetime") >= F.col("t0")).count() == 0
+    _, scale = forecast.scaled_features(spark, small, work_dir(spark, "test_scaler"), fit_on="train")
+    lo = train.agg(F.min("close")).first()[0]
+    assert scale["close_min"] == lo
