@@ -12,7 +12,7 @@ from barlake.functions.text import parse_volume as parse_volume_text
 from barlake.operators import metrics as M
 from barlake.operators import models as ML
 from barlake.operators.features import chronological_split
-from barlake.operators.positions import POS, with_positions
+from barlake.operators.positions import POS, lookback, with_positions
 from barlake.operators.series import day_grid, fill_forward_back
 from barlake.session import work_dir
 from barlake.sources.quotes import QUOTE_COLUMNS, parse_quotes
@@ -115,14 +115,24 @@ def tickers_of(df: DataFrame) -> list[str]:
     return sorted(r["ticker"] for r in df.select("ticker").distinct().collect())
 
 
-def forest_quote_model(spark: SparkSession, root: str) -> DataFrame:
+def lagged_features(grid: DataFrame) -> DataFrame:
+    """Features taken from the previous grid day of the same ticker (the first day has none)."""
+    lags = {f"_prev_{c}": (lambda w, c=c: F.lag(c).over(w)) for c in FEATURES}
+    out = lookback(grid, "ticker", "date", 1, lags)
+    return out.drop(*FEATURES).withColumnsRenamed({f"_prev_{c}": c for c in FEATURES})
+
+
+def forest_quote_model(spark: SparkSession, root: str, lag_features: bool = False) -> DataFrame:
     """Per ticker, a 100-tree forest of price on same-day open, high, low, volume and change.
 
     Trained on the first 80% of each ticker's grid rows by date and scored on
-    the rest; models and metrics are saved per ticker.
+    the rest; models and metrics are saved per ticker.  With ``lag_features``
+    the features come from the previous business day, so the model forecasts
+    instead of reading same-day prices.
     """
     base = work_dir(spark, "forest_quote_model")
-    grid = chronological_split(quote_business_grid(spark, root), "ticker", "date")
+    grid = quote_business_grid(spark, root)
+    grid = chronological_split(lagged_features(grid) if lag_features else grid, "ticker", "date")
     grid_path = f"{base}/grid"
     grid.write.parquet(grid_path)
     grid = spark.read.parquet(grid_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barlake.operators.features import chronological_split
@@ -34,3 +35,12 @@ def test_forest_quote_model_scores_the_test_rows(spark, small):
     outside = preds.join(ranges, "ticker").where(
         (F.col("y_pred") < F.col("lo") - 1e-9) | (F.col("y_pred") > F.col("hi") + 1e-9))
     assert outside.count() == 0
+
+
+def test_lagged_features_come_from_the_previous_day(spark, small):
+    grid = quotes.quote_business_grid(spark, small)
+    lagged = quotes.lagged_features(grid)
+    w = Window.partitionBy("ticker").orderBy("date")
+    want = grid.select("ticker", "date", F.lag("open").over(w).alias("open"))
+    got = lagged.select("ticker", "date", "open")
+    assert sorted(want.collect()) == sorted(got.collect())
