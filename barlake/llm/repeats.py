@@ -13,11 +13,12 @@ segments around one anchor, is compared in suffix arrays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from barlake.llm.shingles import mix
@@ -27,6 +28,8 @@ from barlake.llm.tables import map_batches, staged
 LENGTH, ANCHOR = 100, 20
 #: Bytes that one suffix array covers, and the segments of one anchor beyond which their strings are dealt out singly.
 CHUNK, WIDE = 1 << 20, 4096
+#: Segments that a task remembers to have passed on.
+REMEMBERED = 500_000
 
 
 class Segments(NamedTuple):
@@ -68,50 +71,104 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def _shared_segments(rows: DataFrame) -> DataFrame:
-    """``anchor, code, doc_id, start, content`` of every segment whose anchor occurs twice or more."""
+def _packed(rows: DataFrame) -> DataFrame:
+    """``doc_id, packed``: texts compressed, as whole texts are what this job shuffles most."""
+    def pack(batch: dict[str, list]) -> dict[str, list]:
+        press = zstandard.ZstdCompressor(level=1)
+        return {"doc_id": batch["doc_id"], "packed": [press.compress(_bytes(t)) for t in batch["text"]]}
+
+    return map_batches(rows, pack, "doc_id long, packed binary")
+
+
+def _wanted_anchors(rows: DataFrame) -> DataFrame:
+    """``doc_id, wanted``: each document's anchors that occur twice or more in the table."""
     found = map_batches(rows, _anchor_counts, "doc_id long, anchors array<long>, often array<long>")
     single = found.select("doc_id", F.explode("anchors").alias("anchor"))
     seen = found.select(F.explode(F.concat("anchors", "often")).alias("anchor"))
     shared = seen.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted"))
-
-    def cut(batch: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"anchor": [], "code": [], "doc_id": [], "start": [], "content": []}
-        for doc_id, text, anchors in zip(batch["doc_id"], batch["text"], batch["wanted"]):
-            content = _bytes(text)
-            found = segments(content)
-            for i in np.flatnonzero(np.isin(found.anchors, np.array(anchors, np.int64))).tolist():
-                part = content[found.starts[i]: found.ends[i]]
-                out["anchor"].append(int(found.anchors[i]))
-                out["code"].append(sha256(part).digest()[:12])
-                out["doc_id"].append(doc_id)
-                out["start"].append(int(found.starts[i]))
-                out["content"].append(part)
-        return out
+    return single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("wanted"))
 
-    return map_batches(rows.join(wanted, "doc_id"), cut,
-                       "anchor long, code binary, doc_id long, start long, content binary")
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segments of wanted anchors.
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches among segments that arrive sorted by anchor, document and start."""
+    A segment that this task has already passed on from an earlier place is
+    known to be a repeat, so it travels without its bytes.  A passage that
+    very many documents share thus leaves each task about once.
+    """
+    passed: dict[bytes, tuple[int, int]] = {}
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            out: list[tuple] = []
+            for doc_id, packed, wanted in zip(*(batch.slice(at, 256)[c].to_pylist()
+                                                for c in ("doc_id", "packed", "wanted"))):
+                content = zstandard.decompress(packed)
+                found = segments(content)
+                chosen = np.flatnonzero(np.isin(found.anchors, np.array(wanted, np.int64)))
+                for anchor, start, end in zip(*(column[chosen].tolist() for column in found)):
+                    part = content[start:end]
+                    code = blake2b(part, digest_size=16).digest()
+                    known = passed.get(code)
+                    if known and known < (doc_id, start):
+                        out.append((anchor, doc_id, start, end, None))
+                    elif known != (doc_id, start):
+                        passed[code] = (doc_id, start)
+                        out.append((anchor, doc_id, start, end, part))
+            if len(passed) > REMEMBERED:
+                passed = {}
+            yield _batch(out)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
+                                      names=["anchor", "doc_id", "start", "end", "content"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], wide: int) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches among segments that arrive sorted by anchor, document and start.
+
+    Anchors with more than ``wide`` different segments are passed on as they are.
+    """
     held: list[tuple] = []
-    size = 0
+    group: list[tuple] = []
+    known: set[bytes] = set()
+    copies: list[tuple] = []
+    size, count, anchor = 0, 0, None
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "start", "content"))):
-            if size > CHUNK and row[0] != held[-1][0]:
-                yield _repeats(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[3])
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "doc_id", "start", "end", "content"))):
+            if row[0] != anchor:
+                if 1 < count <= wide:
+                    held += group
+                    size += sum(len(r[4]) for r in group)
+                anchor, group, known, count = row[0], [], set(), 0
+                if size > CHUNK:
+                    yield _repeats(held)
+                    held, size = [], 0
+            code = blake2b(row[4], digest_size=16).digest()
+            if code in known:
+                copies.append((*row[:4], None))
+            else:
+                count += 1
+                group.append(row)
+                if count <= wide:
+                    known.add(code)
+                else:
+                    copies += group
+                    group = []
+            if len(copies) >= 4096:
+                yield _batch(copies)
+                copies = []
+    if 1 < count <= wide:
+        held += group
     if held:
         yield _repeats(held)
+    yield _batch(copies)
 
 
 def _repeats(rows: list[tuple]) -> pa.RecordBatch:
-    data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
-    lengths = np.array([len(r[3]) for r in rows])
+    data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
+    lengths = np.array([len(r[4]) for r in rows])
     begins = np.cumsum(lengths) - lengths
     order = suffix_array(data, LENGTH)
     owner = np.repeat(np.arange(len(rows)), lengths)
@@ -124,30 +181,19 @@ def _repeats(rows: list[tuple]) -> pa.RecordBatch:
     cut = np.concatenate([[True], (np.diff(again) != 1) | (np.diff(segment) != 0)]) if len(again) else again
     firsts = np.flatnonzero(cut)
     lasts = np.append(firsts[1:], len(again)) - 1 if len(firsts) else firsts
-    spans = [(rows[s][1], int(rows[s][2] + a - begins[s]), int(rows[s][2] + b - begins[s]) + LENGTH)
-             for s, a, b in zip(segment[firsts].tolist(), again[firsts].tolist(), again[lasts].tolist())]
-    return pa.RecordBatch.from_arrays([pa.array([s[i] for s in spans], pa.int64()) for i in range(3)],
-                                      names=["doc_id", "start", "end"])
+    return _batch([(rows[s][0], rows[s][1], int(rows[s][2] + a - begins[s]), int(rows[s][2] + b - begins[s]) + LENGTH,
+                    None)
+                   for s, a, b in zip(segment[firsts].tolist(), again[firsts].tolist(), again[lasts].tolist())])
 
 
-def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wide: int = WIDE) -> DataFrame:
+def repeated_spans(rows: DataFrame, packed: DataFrame, wide: int = WIDE) -> DataFrame:
     """``doc_id, start, end`` in bytes of stretches that occurred before; they may overlap."""
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where(
-        "doc_id is not null")
-    shared = staged(_shared_segments(rows), "segments")
-    place = F.struct("doc_id", "start")
-    firsts = staged(shared.groupBy("anchor", "code").agg(F.min(place).alias("first"), F.count("*").alias("n")), "firsts")
-    ends = F.col("start") + F.length("content")
-    copies = shared.join(firsts.where("n > 1").drop("n"), ["anchor", "code"]).where(place != F.col("first")).select(
-        "doc_id", "start", ends.alias("end"))
-    kinds = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    differing = firsts.join(kinds, "anchor").select("anchor", "code", "first.doc_id", "first.start", "kinds")
-    differing = differing.join(shared, ["anchor", "code", "doc_id", "start"]).dropDuplicates(
-        ["anchor", "code", "doc_id", "start"])
-    near = differing.where(F.col("kinds") <= wide).select("anchor", "doc_id", "start", "content").repartition(
-        "anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(
-        _compare, "doc_id long, start long, end long")
-    return copies.union(near).union(_single_strings(differing.where(F.col("kinds") > wide)))
+    schema = "anchor long, doc_id long, start long, end long, content binary"
+    cut = staged(packed.join(_wanted_anchors(rows), "doc_id").mapInArrow(_cut, schema), "segments")
+    compared = staged(cut.where("content is not null").repartition("anchor").sortWithinPartitions(
+        "anchor", "doc_id", "start").mapInArrow(lambda batches: _compare(batches, wide), schema), "compared")
+    spans = cut.where("content is null").union(compared.where("content is null")).select("doc_id", "start", "end")
+    return spans.union(_single_strings(compared.where("content is not null")))
 
 
 def _single_strings(segments_: DataFrame) -> DataFrame:
@@ -161,7 +207,7 @@ def _single_strings(segments_: DataFrame) -> DataFrame:
             for i in range(len(content) - LENGTH + 1):
                 out["doc_id"].append(doc_id)
                 out["start"].append(start + i)
-                out["code"].append(sha256(content[i: i + LENGTH]).digest()[:12])
+                out["code"].append(blake2b(content[i: i + LENGTH], digest_size=16).digest())
         return out
 
     strings = map_batches(segments_.select("doc_id", "start", "content"), explode,
@@ -183,7 +229,8 @@ def remaining(content: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]
     return b"".join([*parts, content[done:]]), count
 
 
-def remove_repeats(docs: DataFrame, function, schema: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, function, schema: str, doc_id: str = "doc_id", text: str = "text",
+                   wide: int = WIDE) -> DataFrame:
     """Apply ``function(doc_id, content, kept, spans)`` to every row; it returns a row of ``schema``.
 
     ``content`` and ``kept`` are the text's bytes before and after removal,
@@ -191,15 +238,16 @@ def remove_repeats(docs: DataFrame, function, schema: str, doc_id: str = "doc_id
     without an id keep their whole text.  Rows that repeat an id are one
     document and must repeat its text.
     """
-    spans = staged(repeated_spans(docs, doc_id, text), "repeats").groupBy("doc_id").agg(
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    packed = _packed(rows)
+    spans = repeated_spans(rows.where("doc_id is not null"), packed, wide).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(batch: dict[str, list]) -> dict[str, list]:
         out = []
-        for doc, content, found in zip(batch["doc_id"], batch["text"], batch["spans"]):
-            content = _bytes(content)
+        for doc, content, found in zip(batch["doc_id"], batch["packed"], batch["spans"]):
+            content = zstandard.decompress(content)
             out.append(function(doc, content, *remaining(content, [(s["start"], s["end"]) for s in found or []])))
         return {name: [row[name] for row in out] for name in out[0]}
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return map_batches(rows.join(spans, "doc_id", "left"), run, schema)
+    return map_batches(packed.join(spans, "doc_id", "left"), run, schema)
