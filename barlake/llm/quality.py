@@ -91,7 +91,14 @@ def text_metrics(text: Column) -> Column:
 
 
 def failed_rules(metrics: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """Names of the rules that a document with these metrics breaks."""
+    """Names of the rules that a document with these metrics breaks.
+
+    The metrics are bound once, so that a filter on the result measures each text once.
+    """
+    return _let(metrics, lambda m: F.array_compact(F.array(*_broken(m, rules))))
+
+
+def _broken(metrics: Column, rules: Sequence[Rule]) -> list[Column]:
     words = F.greatest(metrics["n_words"], F.lit(1))
     values = {
         "n_words": metrics["n_words"],
@@ -101,9 +108,8 @@ def failed_rules(metrics: Column, rules: Sequence[Rule] = RULES) -> Column:
         "stop_ratio": metrics["n_stop_words"] / words,
         "dup_line_ratio": metrics["n_dup_lines"] / F.greatest(metrics["n_lines"], F.lit(1)),
     }
-    checks = [F.when((metrics["n_words"] >= r.from_words) & ~values[r.metric].between(r.low, r.high), F.lit(r.name))
-              for r in rules]
-    return F.array_compact(F.array(*checks))
+    return [F.when((metrics["n_words"] >= r.from_words) & ~values[r.metric].between(r.low, r.high), F.lit(r.name))
+            for r in rules]
 
 
 def score_quality(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES,
