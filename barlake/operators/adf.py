@@ -27,9 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.positions import CHUNK_ROWS, POS, lookback
+from barlake.operators.positions import POS, lookback
 from barlake.operators.stats import ADF_SCHEMA, adf_critical, adf_pvalue
-from barlake.operators.stats import adf as adf_per_series
 
 MIN_OBS = 10
 
@@ -120,22 +119,19 @@ def partial_sums(key: str):
     return run
 
 
-def adf(df: DataFrame, x: str, key: str, order: str, label: str,
-        single_task_rows: int = CHUNK_ROWS) -> DataFrame:
+def adf(df: DataFrame, x: str, key: str, order: str, label: str) -> DataFrame:
     """ADF test with a constant per key over the non-null values of ``x`` in ``order``.
 
-    When every series has at most ``single_task_rows`` values, each series is
-    solved directly in one task (cheaper for short series); otherwise the
-    regressions are solved from cross-product sums spread over all partitions.
+    The regressions are solved from cross-product sums spread over all
+    partitions, whatever the length of a series.  A key without any value has
+    a row of nulls.
     """
     vals = df.where(F.col(x).isNotNull()).select(key, order, F.col(x).cast("double").alias("_x"))
-    stats = vals.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mu"),
-                                  F.stddev_pop("_x").alias("_sd"))
+    stats = df.select(key, F.col(x).cast("double").alias("_x")).groupBy(key).agg(
+        F.count("_x").alias("_n"), F.avg("_x").alias("_mu"), F.stddev_pop("_x").alias("_sd"))
     stats = stats.withColumn("_k", max_lag(F.col("_n")))
     stats = stats.withColumn("_ok", (F.col("_n") >= MIN_OBS) & (F.col("_sd") > 0))
-    top = stats.agg(F.max(F.when(F.col("_ok"), F.col("_k"))), F.max("_n")).first()
-    if top[1] is None or top[1] <= single_task_rows:
-        return adf_per_series(df, x, key, order, label)
+    top = stats.agg(F.max(F.when(F.col("_ok"), F.col("_k")))).first()
     k_max = int(top[0]) if top[0] is not None else 0
     dim = k_max + 3
     # Look back k_max values (for k_max lagged differences) and ahead one value per row.

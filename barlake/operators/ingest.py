@@ -50,20 +50,6 @@ def touched_months(bars: DataFrame) -> list:
                   if r[0] is not None)
 
 
-def id_mark_path(paths: LandingPaths) -> str:
-    return paths.landing + "._ids"
-
-
-def id_mark(spark: SparkSession, paths: LandingPaths) -> int:
-    """Largest id ever given out: read from the small high-water log, else from the table once."""
-    marks = id_mark_path(paths)
-    if exists(spark, f"{marks}/_SUCCESS") or exists(spark, marks):
-        value = spark.read.parquet(marks).agg(F.max("mark")).first()[0]
-        if value is not None:
-            return int(value)
-    return store.max_id(store.read_landing(spark, paths.landing))
-
-
 def land_batch(spark: SparkSession, messages: DataFrame, paths: LandingPaths,
                batch_id: str = "0") -> DataFrame:
     """Land one batch of feed messages; returns the rows this batch lands.
@@ -71,8 +57,8 @@ def land_batch(spark: SparkSession, messages: DataFrame, paths: LandingPaths,
     Steps, each safe to repeat: decode the batch once into a staged table;
     quarantine rejected messages (overwriting this batch's quarantine slice);
     stage the batch's new bars once (a replayed batch reuses its committed stage); append staged bars whose key is not in
-    the landing table yet, with ids above every id given out so far; record
-    the new id high-water mark; then advance the saved progress from the
+    the landing table yet, with ids above every id given out so far, which are
+    recorded first; then advance the saved progress from the
     staged bars, never backwards.  Existing keys are read only from the months
     the batch touches, so a batch never scans the whole landing table.
     """
@@ -95,15 +81,14 @@ def land_batch(spark: SparkSession, messages: DataFrame, paths: LandingPaths,
         new_bars(valid, nearby).write.mode("overwrite").parquet(stage)
     landed = spark.read.parquet(stage)
     months = touched_months(landed)
-    base = id_mark(spark, paths)
+    base = store.id_mark(spark, paths.landing)
     table = store.read_landing(spark, paths.landing).where(F.col("month").isin(months))
     keys = table.select(norm_ticker(F.col("ticker")).alias("ticker"), "datetime")
     missing = landed.join(keys, ["ticker", "datetime"], "left_anti")
     rows = missing.select((F.lit(base + 1) + F.col("seq")).alias("id"), *LANDED[1:])
-    store.write_landing(rows, paths.landing, mode="append")
     top = landed.agg(F.max("seq")).first()[0]
-    mark = base if top is None else base + 1 + int(top)
-    spark.createDataFrame([(mark,)], "mark long").write.mode("append").parquet(id_mark_path(paths))
+    store.record_ids(spark, paths.landing, base if top is None else base + 1 + int(top))
+    store.write_landing(rows, paths.landing, mode="append")
     status = spark.read.parquet(paths.status)
     nxt = advance_progress(status, landed)
     nxt.write.mode("overwrite").parquet(paths.status + ".next")

@@ -27,7 +27,7 @@ def write_range_partitions(df: DataFrame, ts: str, ranges, path: str, rejects: s
                            part: str = "partition_year") -> None:
     """Write rows into one partition folder per range; rows outside every range go to ``rejects``."""
     labelled = df.withColumn(part, range_label(F.col(ts), ranges))
-    (labelled.where(F.col(part).isNotNull()).repartition(part).write.mode("errorifexists")
+    (labelled.where(F.col(part).isNotNull()).hint("rebalance", part).write.mode("errorifexists")
              .partitionBy(part).parquet(path))
     labelled.where(F.col(part).isNull()).drop(part).write.mode("errorifexists").parquet(rejects)
 

@@ -27,7 +27,8 @@ def acf(df: DataFrame, x: str, key: str, order: str, nlags: int = 40) -> DataFra
     A constant series has null autocorrelation.
     """
     vals = df.where(F.col(x).isNotNull()).select(key, order, x)
-    means = vals.groupBy(key).agg(F.avg(x).alias("_m"))
+    # A constant series is its own mean, without the rounding of a sum.
+    means = vals.groupBy(key).agg(F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x)).alias("_m"))
     lags = {f"_x{k}": (lambda w, k=k: F.lag(x, k).over(w)) for k in range(1, nlags + 1)}
     m = F.col("_m")
     lagged = lookback(vals, key, order, nlags, lags).join(means, key).select(

@@ -21,7 +21,6 @@ REPLACEMENT_EPOCH_MS = 9_999_999_999_999
 RECORD_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # ISO instant accepted in string fields by the timestamp converter.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 Transform = Callable[[Column], Column]
 
@@ -45,7 +44,7 @@ def field_as_instant(record: Column, field: str) -> Column:
     """A field as a UTC instant: epoch ms, an ISO instant string, or converted record text."""
     text = F.trim(record[field])
     ms = text.try_cast("bigint")
-    iso = F.when(text.rlike(ISO_INSTANT_PATTERN), F.to_timestamp_ntz(text, F.lit(ISO_INSTANT_FORMAT)))
+    iso = F.when(text.rlike(ISO_INSTANT_PATTERN), F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz"))
     plain = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"),
                    text.try_cast("timestamp_ntz"))
     wall = F.coalesce(iso, plain)

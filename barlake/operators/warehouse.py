@@ -78,7 +78,7 @@ def read_table_as(spark: SparkSession, path: str, schema) -> DataFrame:
 def append(df: DataFrame, path: str, schema) -> None:
     rows = df.select(*schema.fieldNames())
     if "month" in schema.fieldNames():
-        rows.repartition("month").write.mode("append").partitionBy("month").parquet(path)
+        rows.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
     else:
         rows.write.mode("append").parquet(path)
 
@@ -140,7 +140,10 @@ def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool
     new_facts.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     if not wide:
-        append(staged, paths.dim_price, DIM_PRICE_SCHEMA)
+        # A load that failed between the two appends has stored prices without facts: skip those.
+        priced = (read_table_as(spark, paths.dim_price, DIM_PRICE_SCHEMA)
+                  .where(F.col("month").isin(months)).select("price_id"))
+        append(staged.join(priced, "price_id", "left_anti"), paths.dim_price, DIM_PRICE_SCHEMA)
     append(staged, paths.fact_stock, fact_schema)
 
 

@@ -13,9 +13,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from barlake.functions.text import norm_ticker
 from barlake.operators.bars import minute_bars, rollup_daily
+from barlake.schemas import LANDING_SCHEMA
+from barlake.sources.files import exists
 
 LANDING_COLUMNS = ("id", "ticker", "datetime", "timeframe", "open", "high", "low", "close",
                    "volume")
@@ -26,13 +29,14 @@ def month_of(ts):
 
 
 def write_landing(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write landing rows partitioned by month; rows of one month go to one writer task."""
+    """Write landing rows partitioned by month; a large month is split between writer tasks."""
     (rows.select(*LANDING_COLUMNS).withColumn("month", month_of(F.col("datetime")))
-         .repartition("month").write.mode(mode).partitionBy("month").parquet(path))
+         .hint("rebalance", "month").write.mode(mode).partitionBy("month").parquet(path))
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The landing table with its declared columns, which a new, empty table has too."""
+    return spark.read.schema(StructType([*LANDING_SCHEMA.fields, StructField("month", DateType())])).parquet(path)
 
 
 def max_id(table: DataFrame) -> int:
@@ -41,6 +45,20 @@ def max_id(table: DataFrame) -> int:
     return int(value or 0)
 
 
+def id_mark(spark: SparkSession, path: str) -> int:
+    """Largest id ever given out: read from the small log beside the table, else from the table once."""
+    if exists(spark, f"{path}._ids"):
+        value = spark.read.schema("mark long").parquet(f"{path}._ids").agg(F.max("mark")).first()[0]
+        if value is not None:
+            return int(value)
+    return max_id(read_landing(spark, path))
+
+
+def record_ids(spark: SparkSession, path: str, mark: int) -> None:
+    """Record that ids up to ``mark`` are taken.  Do so before the rows are written."""
+    spark.createDataFrame([(mark,)], "mark long").write.mode("append").parquet(f"{path}._ids")
+
+
 def compact_day(spark: SparkSession, path: str, day: dt.date, stage: str,
                 open_rule: str = "min") -> None:
     """Replace ``day``'s minute bars (and any daily bar) of each ticker by one daily bar.
@@ -51,7 +69,7 @@ def compact_day(spark: SparkSession, path: str, day: dt.date, stage: str,
     Running it again changes nothing.
     """
     table = read_landing(spark, path)
-    base = max_id(table)
+    base = id_mark(spark, path)
     month = table.where(F.col("month") == F.lit(day.replace(day=1)))
     on_day = F.to_date("datetime") == F.lit(day)
     daily = rollup_daily(minute_bars(month.where(on_day)), open_rule)
@@ -63,5 +81,6 @@ def compact_day(spark: SparkSession, path: str, day: dt.date, stage: str,
                          *LANDING_COLUMNS[1:])
     new_month = kept.unionByName(fresh).withColumn("month", month_of(F.col("datetime")))
     new_month.write.mode("errorifexists").parquet(stage)
-    (spark.read.parquet(stage).repartition("month").write.mode("overwrite")
+    record_ids(spark, path, max(base, max_id(spark.read.schema(new_month.schema).parquet(stage))))
+    (spark.read.parquet(stage).hint("rebalance", "month").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))

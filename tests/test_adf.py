@@ -27,7 +27,7 @@ def compare(a, b):
 
 def test_distributed_adf_on_dirty_tables(spark, odd):
     bars = daily_series(read_table(spark, odd, "stock_data"))
-    forced = A.adf(bars, "close", "ticker", "datetime", "close", single_task_rows=0)
+    forced = A.adf(bars, "close", "ticker", "datetime", "close")
     compare(forced, S.adf(bars, "close", "ticker", "datetime", "close"))
 
 
@@ -39,5 +39,5 @@ def test_distributed_adf_on_planted_series(spark):
     rows += [("FLAT", start + dt.timedelta(days=i), 1.0) for i in range(30)]
     rows += [("SHORT", start + dt.timedelta(days=i), float(i % 3)) for i in range(6)]
     df = spark.createDataFrame(rows, "ticker string, datetime timestamp_ntz, close double")
-    forced = A.adf(df, "close", "ticker", "datetime", "close", single_task_rows=0)
+    forced = A.adf(df, "close", "ticker", "datetime", "close")
     compare(forced, S.adf(df, "close", "ticker", "datetime", "close"))
