@@ -229,16 +229,17 @@ def labelled_windows(texts: list[str], count: int, seed: int = 5) -> tuple[np.nd
     return np.stack(ids), np.stack(tags)
 
 
-def train_tagger(docs: DataFrame, text: str = "text", sample: int = 400, count: int = 1600) -> Weights:
+def train_tagger(docs: DataFrame, text: str = "text", sample: int = 400, count: int = 1600,
+                 length: int = 20_000) -> Weights:
     """Train on ``count`` windows from ``sample`` documents, those with the smallest text hashes.
 
-    Both bounds limit only what the tagger learns from; it then reads every
+    At most ``length`` characters of each are looked at.  The bounds limit only what the tagger learns from; it then reads every
     document.
     """
     picked = docs.where(F.length(text) > 0).select(F.xxhash64(text).alias("code")).distinct().orderBy("code").limit(
         sample)
     codes = [r["code"] for r in picked.collect()]
-    rows = docs.where(F.xxhash64(text).isin(codes)).select(F.substring(text, 1, 20_000).alias("t")).distinct()
+    rows = docs.where(F.xxhash64(text).isin(codes)).select(F.substring(text, 1, length).alias("t")).distinct()
     return train(*labelled_windows(sorted(r["t"] for r in rows.collect()), count), CHARACTERS, len(KINDS))
 
 
