@@ -80,7 +80,8 @@ def mixing_plan(rows: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         "rest", F.col("target") - F.col("whole") * F.col("source_size"))
     order = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = slices.withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0)))
-    cuts = _per_source(sums, targets.select("source", "rest")).where("before < rest and before + words >= rest")
+    cuts = staged(_per_source(sums, targets.select("source", "rest")).where(
+        "before < rest and before + words >= rest"), "cuts")
     near = _per_source(sliced, cuts.select("source", F.col("slice").alias("cut_slice"), "before", "rest")).where(
         "slice = cut_slice").groupBy("source", "key", "before", "rest").agg(F.sum("size").alias("size"))
     so_far = F.coalesce(F.sum("size").over(Window.partitionBy("source").orderBy("key").rowsBetween(
@@ -100,9 +101,13 @@ def _per_source(rows: DataFrame, by_source: DataFrame, how: str = "inner") -> Da
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add each row's ``source_size``, ``target`` and ``copies``, how often the mix takes it."""
+    """Add each row's ``source_size``, ``target`` and ``copies``, how often the mix takes it.
+
+    The plan is written out first.  Its file size tells Spark whether it can be
+    sent to every task, so that a large source is not gathered in one.
+    """
     again = (F.col("key") <= F.col("last_key")).cast("long")
-    return _per_source(rows, plan).withColumn("copies", F.col("whole") + again).drop("whole", "last_key")
+    return _per_source(rows, staged(plan, "mix-plan")).withColumn("copies", F.col("whole") + again).drop("whole", "last_key")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, epochs: int = 2,
