@@ -40,10 +40,24 @@ def complete_features(df: DataFrame, features: list[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
 
 
-def fit_forest(train: DataFrame, features: list[str], label: str) -> PipelineModel:
+def fit_forest(train: DataFrame, features: list[str], label: str) -> PipelineModel | None:
+    """A fitted forest, or none without training rows."""
+    if train.isEmpty():
+        return None
     return forest_pipeline(features, label).fit(complete_features(train, features))
 
 
+def predict_forest(model: PipelineModel | None, rows: DataFrame, features: list[str]) -> DataFrame:
+    """Add ``y_pred`` to the rows; null without a model."""
+    rows = complete_features(rows, features)
+    return model.transform(rows) if model else rows.withColumn("y_pred", F.lit(None).cast("double"))
+
+
+def save_model(model: PipelineModel | None, path: str) -> None:
+    if model:
+        model.write().overwrite().save(path)
+
+
 def per_key(keys: list, work, parallel: int = 8) -> list:
     """Run ``work(key)`` for each key, a few concurrent Spark jobs at a time."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(keys) or 1))) as pool:

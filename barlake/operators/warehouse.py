@@ -1,7 +1,8 @@
 """Star-schema loads of landing bars: stock, date and price dimensions and the bar fact.
 
-Surrogate keys are 64-bit hashes of natural keys, so they are stable across
-reruns and retries and need no sequence.  Every table load is an anti-join
+Surrogate keys are hashes of natural keys, so they are stable across reruns and
+retries and need no sequence: 64 bits for stocks and dates, 128 for prices, of
+which there is one per bar.  Every table load is an anti-join
 against what is already stored followed by an append, so loading the same
 bars twice changes nothing.  Dimensions are written before the fact, and a
 price row is written only together with its fact.  Tables that grow with
@@ -38,7 +39,7 @@ def date_key(ts: Column, timeframe: Column | None = None) -> Column:
 
 
 def price_key(ticker: Column, ts: Column) -> Column:
-    return F.xxhash64(F.lit("price"), ticker, ts)
+    return F.unhex(F.md5(F.concat_ws("|", ticker, ts.cast("string"))))
 
 
 def landing_bars(landing: DataFrame) -> DataFrame:

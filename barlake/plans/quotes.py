@@ -115,6 +115,12 @@ def tickers_of(df: DataFrame) -> list[str]:
     return sorted(r["ticker"] for r in df.select("ticker").distinct().collect())
 
 
+def stored_by_ticker(grid: DataFrame, path: str) -> DataFrame:
+    """The grid written with one folder per ticker, so that each fit reads only its own rows."""
+    grid.hint("rebalance", "ticker").write.partitionBy("ticker").parquet(path)
+    return grid.sparkSession.read.schema(grid.schema).parquet(path)
+
+
 def lagged_features(grid: DataFrame) -> DataFrame:
     """Features taken from the previous grid day of the same ticker (the first day has none)."""
     lags = {f"_prev_{c}": (lambda w, c=c: F.lag(c).over(w)) for c in FEATURES}
@@ -133,16 +139,14 @@ def forest_quote_model(spark: SparkSession, root: str, lag_features: bool = Fals
     base = work_dir(spark, "forest_quote_model")
     grid = quote_business_grid(spark, root)
     grid = chronological_split(lagged_features(grid) if lag_features else grid, "ticker", "date")
-    grid_path = f"{base}/grid"
-    grid.write.parquet(grid_path)
-    grid = spark.read.parquet(grid_path)
+    grid = stored_by_ticker(grid, f"{base}/grid")
 
     def fit(ticker: str) -> DataFrame:
         rows = grid.where(F.col("ticker") == ticker)
         model = ML.fit_forest(rows.where(F.col("split") == "train"), FEATURES, "price")
-        model.write().overwrite().save(f"{base}/models/ticker={ticker}")
-        test = ML.complete_features(rows.where(F.col("split") == "test"), FEATURES)
-        return model.transform(test).select("ticker", "date", F.col("price").alias("y_true"), "y_pred")
+        ML.save_model(model, f"{base}/models/ticker={ticker}")
+        test = rows.where(F.col("split") == "test")
+        return ML.predict_forest(model, test, FEATURES).select("ticker", "date", F.col("price").alias("y_true"), "y_pred")
 
     preds = ML.union_all(ML.per_key(tickers_of(grid), fit))
     preds.write.parquet(f"{base}/predictions")
@@ -167,8 +171,7 @@ def forest_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> Dat
     counts = grid.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
     grid = with_positions(grid, "ticker", "date").join(counts, "ticker")
     grid = grid.withColumn("fold", fold_of(F.col(POS) - 1, F.col("_n"), folds)).drop(POS, "_n")
-    grid.write.parquet(f"{base}/grid")
-    grid = spark.read.parquet(f"{base}/grid")
+    grid = stored_by_ticker(grid, f"{base}/grid")
     jobs = [(t, f) for t in tickers_of(grid) for f in range(folds)]
 
     def fit(job) -> DataFrame:
@@ -176,7 +179,7 @@ def forest_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> Dat
         rows = grid.where(F.col("ticker") == ticker)
         train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
         model = ML.fit_forest(train, FEATURES, "price")
-        scored = model.transform(ML.complete_features(test, FEATURES))
+        scored = ML.predict_forest(model, test, FEATURES)
         e = F.col("price") - F.col("y_pred")
         return scored.agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.count(F.lit(1)).alias("n_test")).select(
             F.lit(ticker).alias("ticker"), F.lit(fold).alias("fold"),
@@ -188,8 +191,8 @@ def forest_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> Dat
     scores.groupBy("ticker").agg(F.avg("rmse").alias("mean_rmse")).write.parquet(f"{base}/mean_rmse")
 
     def refit(ticker: str) -> None:
-        ML.fit_forest(grid.where(F.col("ticker") == ticker), FEATURES, "price").write().overwrite().save(
-            f"{base}/models/ticker={ticker}")
+        ML.save_model(ML.fit_forest(grid.where(F.col("ticker") == ticker), FEATURES, "price"),
+                      f"{base}/models/ticker={ticker}")
 
     ML.per_key(tickers_of(grid), refit)
     return scores
@@ -200,16 +203,15 @@ def forest_forecast_next_year(spark: SparkSession, root: str, forecast_year: int
     base = work_dir(spark, "forest_forecast")
     grid = chronological_split(quote_business_grid(spark, root), "ticker", "date")
     grid = grid.withColumn("day_of_year", F.dayofyear("date"))
-    grid.write.parquet(f"{base}/grid")
-    grid = spark.read.parquet(f"{base}/grid")
+    grid = stored_by_ticker(grid, f"{base}/grid")
     future = future_rows(grid, forecast_year)
     feats = FEATURES + ["day_of_year"]
 
     def fit(ticker: str) -> DataFrame:
         train = grid.where((F.col("ticker") == ticker) & (F.col("split") == "train"))
         model = ML.fit_forest(train, feats, "price")
-        rows = ML.complete_features(future.where(F.col("ticker") == ticker), feats)
-        return model.transform(rows).select("ticker", "date", F.col("y_pred").alias("predicted_price"))
+        rows = future.where(F.col("ticker") == ticker)
+        return ML.predict_forest(model, rows, feats).select("ticker", "date", F.col("y_pred").alias("predicted_price"))
 
     preds = ML.union_all(ML.per_key(tickers_of(grid), fit))
     preds.write.partitionBy("ticker").parquet(f"{base}/forecast")

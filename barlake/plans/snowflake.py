@@ -117,21 +117,22 @@ SELECT * FROM r WHERE len(failed) > 0"""
 
 
 def snowflake_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Violations per table and rule (zero counts included); violating rows go to a side table."""
+    """Violations per table and rule (zero counts included).
+
+    Violating rows are kept whole, with their rules, in one side table for each table.
+    """
     t = tables(spark, root)
+    side = work_dir(spark, "snowflake_violations")
     annotated = []
     expected = []
     for name in TABLES:
         fks = [(fk, t[fk.parent]) for fk in FOREIGN_KEYS if fk.child == name]
         nn = not_null_columns(name)
         rows = Q.annotate_rules(t[name], name, PRIMARY_KEYS[name], nn, fks, CHECKS)
-        annotated.append(rows.where(F.size("rules") > 0).select(
-            F.lit(name).alias("table_name"), "key_value", "rules"))
+        rows.where(F.size("rules") > 0).write.parquet(f"{side}/{name}")
+        annotated.append(spark.read.parquet(f"{side}/{name}").select(F.lit(name).alias("table_name"), "rules"))
         expected += [(name, r) for r in Q.rule_names(name, nn, FOREIGN_KEYS, CHECKS)]
-    violations = union_all(annotated)
-    side = work_dir(spark, "snowflake_violations")
-    violations.write.parquet(side)
-    counts = (spark.read.parquet(side).select("table_name", F.explode("rules").alias("rule"))
+    counts = (union_all(annotated).select("table_name", F.explode("rules").alias("rule"))
                    .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n_violations")))
     rules = spark.createDataFrame(expected, "table_name string, rule string")
     return (rules.join(counts, ["table_name", "rule"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (BinaryType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
@@ -22,11 +22,11 @@ DIM_STOCK_SCHEMA = _s(("stock_id", LongType(), False), ("ticker", StringType(),
 # partition column, so a load reads back only the months its bars touch.
 DIM_DATE_SCHEMA = _s(("date_id", LongType(), False), ("date", TimestampNTZType(), False),
                      ("timeframe", StringType(), False), ("month", DateType(), True))
-DIM_PRICE_SCHEMA = _s(("price_id", LongType(), False), ("open", DoubleType(), True),
+DIM_PRICE_SCHEMA = _s(("price_id", BinaryType(), False), ("open", DoubleType(), True),
                       ("high", DoubleType(), True), ("low", DoubleType(), True),
                       ("close", DoubleType(), True), ("month", DateType(), True))
 FACT_STOCK_SCHEMA = _s(("stock_id", LongType(), False), ("date_id", LongType(), False),
-                       ("price_id", LongType(), True), ("volume", LongType(), True),
+                       ("price_id", BinaryType(), True), ("volume", LongType(), True),
                        ("month", DateType(), True))
 WIDE_FACT_SCHEMA = _s(("stock_id", LongType(), False), ("date_id", LongType(), False),
                       ("open", DoubleType(), True), ("high", DoubleType(), True),
