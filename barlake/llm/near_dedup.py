@@ -64,22 +64,26 @@ def least_matches(threshold: float, size: int, miss: float) -> int:
     return size
 
 
-def _linked(sets: list[np.ndarray], signatures: np.ndarray, classes: np.ndarray, how: Similarity) -> list[tuple]:
+def _linked(sets: list[np.ndarray], signatures: np.ndarray, classes: np.ndarray, guests: np.ndarray,
+            how: Similarity) -> list[tuple]:
     """Confirmed links that join the members into as few classes as all their links would.
 
     ``classes`` numbers the class that each member is already known to be in;
-    members of one class are not compared.
+    members of one class are not compared.  Where there are ``guests``, they are
+    compared with the other members only, neither side within itself.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes, root, links = sizes[order], classes[order], []
-    ordered = signatures[order]
+    ordered, guests, visited = signatures[order], guests[order], guests.any()
     stops = list(range(how.rows * 4, ordered.shape[1] + 1, how.rows * 4))
     limits = [least_matches(how.percent / 100, n, how.miss) for n in stops]
     for i in range(len(order) - 1):
         end = np.searchsorted(sizes, sizes[i] * 100 // how.percent, "right")
         others = np.arange(i + 1, end)
         others = others[root[others] != root[i]]
+        if visited:
+            others = others[guests[others] != guests[i]]
         matches, done = np.zeros(len(others), np.int32), 0
         for stop, limit in zip(stops, limits):
             if not len(others):
@@ -170,24 +174,26 @@ def _with_sets(rows: DataFrame, members: DataFrame, how: Similarity) -> DataFram
 
 
 def _compare(groups: DataFrame, how: Similarity) -> DataFrame:
-    """Links inside each ``(bucket, block)``."""
+    """Links inside each ``(bucket, block, chunk)``, between guests and others where it has guests."""
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].to_pylist()
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
         signatures = np.stack([np.frombuffer(x, np.uint32) for x in table["signature"].to_pylist()])
         known = np.unique(table["class"].to_numpy(), return_inverse=True)[1]
-        links = _linked(sets, signatures, known, how)
+        links = _linked(sets, signatures, known, table["guest"].to_numpy(), how)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    return groups.select("bucket", "block", "id", "class", "shingles", "signature").groupBy("bucket", "block").applyInArrow(
-        compare, "a long, b long")
+    return groups.select("bucket", "block", "chunk", "id", "class", "guest", "shingles", "signature").groupBy(
+        "bucket", "block", "chunk").applyInArrow(compare, "a long, b long")
 
 
 def _bucket_links(rows: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
     """Links inside the blocks of each bucket.  Every block also sees the bucket's first member."""
     shared = F.when((F.col("id") == F.col("first")) & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = members.withColumn("class", F.col("id")).withColumn("block", F.explode(F.coalesce(shared.cast("array<long>"), F.array("block"))))
+    spread = members.withColumns({
+        "class": F.col("id"), "chunk": F.lit(0), "guest": F.lit(False),
+        "block": F.explode(F.coalesce(shared.cast("array<long>"), F.array("block")))})
     return _compare(_with_sets(rows, spread, how), how)
 
 
@@ -195,7 +201,8 @@ def _links_across_blocks(rows: DataFrame, members: DataFrame, links: DataFrame,
     """Links between blocks of one bucket.
 
     Members already in the class of the bucket's first member need no further
-    comparison with each other, so only the others are sent to every block.
+    comparison with each other.  Only the others visit every block, in chunks
+    no larger than a block, so a task never holds more than two blocks.
     """
     wide = members.where("blocks > 1")
     if wide.isEmpty():
@@ -204,8 +211,11 @@ def _links_across_blocks(rows: DataFrame, members: DataFrame, links: DataFrame,
     label = lambda name, to: classes.select(F.col("id").alias(name), F.col("component").alias(to))
     labelled = wide.join(label("id", "own"), "id", "left").join(label("first", "main"), "first", "left").withColumn(
         "class", F.coalesce("own", "id"))
-    wide = labelled.select(*members.columns, "class")
+    wide = labelled.select("id", "bucket", "blocks", "block", "class")
     apart = labelled.where(F.col("class") != F.coalesce("main", "first")).select(wide.columns)
-    everywhere = apart.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1).cast("array<long>")))
-    met = wide.join(apart.select("bucket").distinct(), "bucket", "left_semi")
-    return _compare(_with_sets(rows, met.union(everywhere.select(met.columns)).distinct(), how), how)
+    chunks = apart.groupBy("bucket").agg(F.ceil(F.count("*") / how.block).alias("chunks"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1).cast("array<long>"))
+    hosts = wide.join(chunks, "bucket").withColumn("chunk", every("chunks")).withColumn("guest", F.lit(False))
+    guests = apart.join(chunks, "bucket").withColumns({
+        "block": every("blocks"), "chunk": F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")), "guest": F.lit(True)})
+    return _compare(_with_sets(rows, hosts.unionByName(guests), how), how)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
-from barlake.llm.tables import map_batches
+from barlake.llm.tables import map_batches, overlap_test
 from barlake.llm.tagger import Weights, best_tags, train
 
 KINDS = ("email", "ip", "card", "phone")
@@ -159,9 +159,9 @@ def scan(texts: Iterable[str | None], weights: Weights) -> list[tuple[list[Span]
     tags, margin = (np.concatenate(x) for x in zip(*parts)) if parts else (cut, cut)
     for i, text in enumerate(texts):
         fixed = standard_spans(text) if starts[i] else []
-        part = slice(bounds[i], bounds[i + 1])
+        part, taken = slice(bounds[i], bounds[i + 1]), overlap_test(fixed)
         free = [(score, s) for score, s in _tagged(text, starts[i], tags[part], margin[part])
-                if not any(s.start < f.end and f.start < s.end for f in fixed)]
+                if not taken(s.start, s.end)]
         out.append((fixed, sorted(fixed + reconcile(free), key=lambda s: (KINDS.index(s.kind), s.start))))
     return out
 
@@ -233,8 +233,8 @@ def train_tagger(docs: DataFrame, text: str = "text", sample: int = 400, count:
                  length: int = 20_000) -> Weights:
     """Train on ``count`` windows from ``sample`` documents, those with the smallest text hashes.
 
-    At most ``length`` characters of each are looked at.  The bounds limit only what the tagger learns from; it then reads every
-    document.
+    At most ``length`` characters of each are looked at.  The bounds limit only
+    what the tagger learns from; it then reads every document.
     """
     picked = docs.where(F.length(text) > 0).select(F.xxhash64(text).alias("code")).distinct().orderBy("code").limit(
         sample)

@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from barlake.llm.tables import map_batches
+from barlake.llm.tables import map_batches, overlap_test
 
 KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
@@ -124,7 +124,8 @@ def scan(texts: Iterable[str | None]) -> list[tuple[list[Secret], list[Secret]]]
     out = []
     for i, text in enumerate(texts):
         fixed = fixed_formats(text, i in with_hex)
-        more = [s for s in assigned_secrets(text) if not any(s.start < f.end and f.start < s.end for f in fixed)]
+        taken = overlap_test(fixed)
+        more = [s for s in assigned_secrets(text) if not taken(s.start, s.end)]
         out.append((fixed, sorted(fixed + more, key=lambda s: (s.start, KINDS.index(s.kind)))))
     return out
 

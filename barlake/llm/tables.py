@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,3 +40,10 @@ def map_batches(df: DataFrame, function: Callable[[dict[str, list]], dict[str, l
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
+
+
+def overlap_test(spans: list) -> Callable[[int, int], bool]:
+    """A function that tells whether ``start`` to ``end`` overlaps any of the spans, without visiting them all."""
+    ordered = sorted((s.start, s.end) for s in spans)
+    starts, reach = [s for s, _ in ordered], [0, *accumulate((e for _, e in ordered), max)]
+    return lambda start, end: reach[bisect_left(starts, end)] > start
