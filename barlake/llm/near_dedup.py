@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from barlake.llm.components import connected_components
 from barlake.llm.shingles import mix, shingle_sets
-from barlake.llm.tables import map_batches, staged
+from barlake.llm.tables import id_filter, map_batches, staged
 
 
 class Similarity(NamedTuple):
@@ -169,7 +169,8 @@ def _with_sets(rows: DataFrame, members: DataFrame, how: Similarity) -> DataFram
                 "signature": [signature(s, how.bands * how.rows).tobytes() for s in sets]}
 
     ids = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = map_batches(rows.join(ids, "doc_id", "left_semi"), full, "id long, shingles binary, signature binary")
+    met = rows.where(id_filter(ids)("doc_id")).join(ids, "doc_id", "left_semi")
+    sets = map_batches(met, full, "id long, shingles binary, signature binary")
     return members.join(sets, "id")
 
 

@@ -6,8 +6,10 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from barlake.session import work_dir
 
@@ -47,3 +49,31 @@ def overlap_test(spans: list) -> Callable[[int, int], bool]:
     ordered = sorted((s.start, s.end) for s in spans)
     starts, reach = [s for s, _ in ordered], [0, *accumulate((e for _, e in ordered), max)]
     return lambda start, end: reach[bisect_left(starts, end)] > start
+
+
+#: Bits of an id filter: 8 MB, whatever the number of ids.
+FILTER_BITS = 1 << 26
+_CHUNK = 1 << 15
+
+
+def id_filter(ids: DataFrame, name: str = "doc_id") -> Callable[[str], Column]:
+    """A test of id columns that is true for every id in ``ids`` and false for most others.
+
+    It keeps long texts that cannot match out of a shuffle; an exact join must
+    follow.  With very many ids it lets more rows through, never fewer.
+    """
+    place = lambda column: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS))
+    places = ids.select((place(name) + 1).alias("place")).withColumn("chunk", F.bitmap_bucket_number("place"))
+    chunks = places.repartition("chunk").groupBy("chunk").agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bits = np.zeros((FILTER_BITS // _CHUNK, _CHUNK // 8), np.uint8)
+    for row in chunks.toLocalIterator():
+        bits[row["chunk"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    sent = ids.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def test(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series((sent.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return lambda column: test(place(column))

@@ -13,7 +13,7 @@ from barlake.llm.mixing import measured, mixing_plan, with_copies
 from barlake.llm.near_dedup import near_duplicates
 from barlake.llm.quality import failed_rules, text_metrics
 from barlake.llm.secret_scan import mask_secrets
-from barlake.llm.tables import staged
+from barlake.llm.tables import id_filter, staged
 from barlake.llm.tokens import encode_documents
 from barlake.sources.tables import read_table
 
@@ -24,10 +24,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near duplicates; a repeated id is one document."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    unnamed = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(unnamed)
+    """Keep one document of each class of near duplicates; a repeated id is one document.
+
+    Only texts whose id may be repeated or dropped are shuffled to find out.
+    """
+    ids = staged(near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.max("kept").alias("kept")), "verdicts")
+    in_doubt = id_filter(ids.where("rows > 1 or not kept"))("doc_id") & F.col("doc_id").isNotNull()
+    settled = docs.where(in_doubt).join(ids.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.where(~in_doubt).union(settled.select(docs.columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
