@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from barlake.llm.tables import map_batches, overlap_test
+from barlake.llm.tables import map_batches
 
 KINDS = ("assign", "access", "hex")
 MASK = "[SECRET]"
@@ -98,6 +98,8 @@ def assigned_secrets(text: str) -> list[Secret]:
                 literals.append((start + 1, end - 1))
             elif name in known:
                 literals += known[name]
+            elif text[m.start() - 1: m.start()] in ("?", "&"):  # a parameter of an address ends at the next one
+                literals.append((start, start + len(word.split("&")[0])))
             else:
                 literals.append((start, end))
         known[m["name"]] = tuple(dict.fromkeys(literals[:64]))
@@ -112,7 +114,7 @@ def assigned_secrets(text: str) -> list[Secret]:
 def scan(texts: Iterable[str | None]) -> list[tuple[list[Secret], list[Secret]]]:
     """For each text the secrets of fixed format, and all secrets.
 
-    An assigned literal that overlaps a secret of fixed format is not listed again.
+    An assigned literal is not listed again where another secret's value covers all of it.
     """
     texts = [t or "" for t in texts]
     coded = [t.encode("utf-8", "surrogatepass") for t in texts]
@@ -124,9 +126,13 @@ def scan(texts: Iterable[str | None]) -> list[tuple[list[Secret], list[Secret]]]
     out = []
     for i, text in enumerate(texts):
         fixed = fixed_formats(text, i in with_hex)
-        taken = overlap_test(fixed)
-        more = [s for s in assigned_secrets(text) if not taken(s.start, s.end)]
-        out.append((fixed, sorted(fixed + more, key=lambda s: (s.start, KINDS.index(s.kind)))))
+        every, reach = list(fixed), 0
+        both = [(s.value, -s.end, 0, s) for s in fixed] + [(s.value, -s.end, 1, s) for s in assigned_secrets(text)]
+        for *_, assigned, secret in sorted(both):
+            if assigned and secret.end > reach:
+                every.append(secret)
+            reach = max(reach, secret.end)
+        out.append((fixed, sorted(every, key=lambda s: (s.start, KINDS.index(s.kind)))))
     return out
 
 
