@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,10 +30,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _HEX_BYTE = np.isin(np.arange(256), list(b"0123456789abcdef"))
 
-_PAIR = re.compile(r"""(?<![\w.$-])(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!/))[ \t]*+(?P<value>
-    (?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`|[^\s"'`,;\#(){}\[\]<>+]++)
-    (?:[ \t]*+\+[ \t]*+(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[A-Za-z_][\w.]*+))*+)""", re.VERBOSE)
-_TERM = re.compile(r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`|[^\s"'`+]++""")
+_QUOTED = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`)"""
+_NAME = re.compile(r"""(?<![\w.$-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:(?!/))[ \t]*+""")
+_VALUE = re.compile(rf"""{_QUOTED}|[^\s"'`,;#(){{}}\[\]<>+]++""")
+_ADDED = re.compile(rf"(?:[ \t]*+\+[ \t]*+(?:{_QUOTED}|[A-Za-z_][\w.]*+))*+")
+_TERM = re.compile(rf"""{_QUOTED}|[^\s"'`+]++""")
+_REFERENCE = re.compile(r"[${}]*+([A-Za-z_][\w.-]*+)[${}]*+")
+_PARAMETER = re.compile(r"&[\w.%-]++=")
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 #: Words of a name that make its value sensitive, with their weight.
@@ -83,28 +86,52 @@ def literal_score(literal: str) -> int:
     return (bits >= 2.5) + (classes >= 2) + (len(literal) >= 16 and bits >= 3)
 
 
+def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Every name that gets a value, with the places of the value's terms.
+
+    A value may hold further names, as in ``INFO: db_pwd=...``; they follow with their own values.
+    """
+    plain_end = 0
+    strings: deque[tuple[int, int]] = deque()  # quoted terms not yet passed; a value inside one ends with it
+    for m in _NAME.finditer(text):
+        while strings and strings[0][1] <= m.start():
+            strings.popleft()
+        limit = strings[0][1] - 1 if strings and strings[0][0] <= m.start() else len(text)
+        start, end = m.end(), plain_end
+        if start >= plain_end:
+            value = _VALUE.match(text, start, limit) if start < limit else None
+            if not value:
+                continue
+            end = value.end()
+        if text[start] not in "\"'`":
+            plain_end = end
+            if text[m.start() - 1: m.start()] in ("?", "&") and (after := _PARAMETER.search(text, start, end)):
+                yield m[1], [(start, after.start())]  # a parameter of an address ends at the next one
+                continue
+        terms = [(start, end), *(t.span() for t in _TERM.finditer(text, end, _ADDED.match(text, end, limit).end()))]
+        if limit == len(text):
+            strings += [t for t in terms if text[t[0]] in "\"'`"]
+        yield m[1], terms
+
+
 def assigned_secrets(text: str) -> list[Secret]:
     """Literals that reach a sensitive name, directly or over other names."""
     if "=" not in text and ":" not in text:
         return []
     known: dict[str, tuple[tuple[int, int], ...]] = {}
     found = {}
-    for m in _PAIR.finditer(text):
+    for target, terms in assignments(text):
         literals: list[tuple[int, int]] = []
-        for term in _TERM.finditer(text, m.start("value"), m.end("value")):
-            start, end, word = term.start(), term.end(), term[0]
-            name = word.strip("${}")
-            if word[0] in "\"'`":
+        for start, end in terms:
+            if text[start] in "\"'`":
                 literals.append((start + 1, end - 1))
-            elif name in known:
-                literals += known[name]
-            elif text[m.start() - 1: m.start()] in ("?", "&"):  # a parameter of an address ends at the next one
-                literals.append((start, start + len(word.split("&")[0])))
+            elif (other := _REFERENCE.fullmatch(text, start, end)) and other[1] in known:
+                literals += known[other[1]]
             else:
                 literals.append((start, end))
-        known[m["name"]] = tuple(dict.fromkeys(literals[:64]))
-        if (sensitive := name_score(m["name"])) >= 2:
-            for start, end in known[m["name"]]:
+        known[target] = tuple(dict.fromkeys(literals[:64]))
+        if (sensitive := name_score(target)) >= 2:
+            for start, end in known[target]:
                 look = literal_score(text[start:end])
                 if look and sensitive + look >= THRESHOLD:
                     found[start, end] = Secret("assign", start, end, start)
