@@ -118,23 +118,30 @@ def assigned_secrets(text: str) -> list[Secret]:
     """Literals that reach a sensitive name, directly or over other names."""
     if "=" not in text and ":" not in text:
         return []
-    known: dict[str, tuple[tuple[int, int], ...]] = {}
-    found = {}
+    latest: dict[str, int] = {}  # a name's last assignment so far
+    strength, sources, literals = [], [], []
     for target, terms in assignments(text):
-        literals: list[tuple[int, int]] = []
+        used, own = [], []
         for start, end in terms:
             if text[start] in "\"'`":
-                literals.append((start + 1, end - 1))
-            elif (other := _REFERENCE.fullmatch(text, start, end)) and other[1] in known:
-                literals += known[other[1]]
+                own.append((start + 1, end - 1))
+            elif (other := _REFERENCE.fullmatch(text, start, end)) and other[1] in latest:
+                used.append(latest[other[1]])
             else:
-                literals.append((start, end))
-        known[target] = tuple(dict.fromkeys(literals[:64]))
-        if (sensitive := name_score(target)) >= 2:
-            for start, end in known[target]:
-                look = literal_score(text[start:end])
-                if look and sensitive + look >= THRESHOLD:
-                    found[start, end] = Secret("assign", start, end, start)
+                own.append((start, end))
+        latest[target] = len(strength)
+        strength.append(name_score(target))
+        sources.append(used)
+        literals.append(own)
+    # An assignment is as sensitive as the most sensitive one that its value reaches; those all come later.
+    for i in reversed(range(len(strength))):
+        for j in sources[i]:
+            strength[j] = max(strength[j], strength[i])
+    found: dict[int, Secret] = {}  # by end: a literal inside another one with the same end adds nothing
+    for sensitive, own in zip(strength, literals):
+        for start, end in own if sensitive >= 2 else ():
+            if end not in found and (look := literal_score(text[start:end])) and sensitive + look >= THRESHOLD:
+                found[end] = Secret("assign", start, end, start)
     return list(found.values())
 
 
