@@ -1,6 +1,7 @@
 """Personal data in texts: email and IP addresses, card and phone numbers.
 
-Spans in the standard written forms are found by rule and always stay.  A
+Spans in the standard written forms are found by rule and always stay, and so
+are email addresses with a space behind the at sign.  A
 character-level tagger, trained from labelled spans, adds other ways to write
 them, such as national phone numbers.  It reads overlapping windows around
 every digit and at sign; no span of these kinds is without one, so nothing
@@ -30,6 +31,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SIGNS = re.compile(r"[0-9@]+")
+_SPACED = re.compile(r" ?@ [A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++(?<=[A-Za-z]{2})")
+_BEHIND = re.compile(r" ?[^\s@]*+")
 #: What a span found by the tagger may look like.
 _LOOKS = {"email": re.compile(r"[^\s@]+ ?@ ?[^\s@]+\.[^\s@]*\w"), "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
           "card": re.compile(r"[0-9][0-9 .-]+[0-9]"), "phone": re.compile(r"[+(0-9][0-9 ().-]+[0-9]")}
@@ -79,6 +82,17 @@ def standard_spans(text: str) -> list[Span]:
     return found
 
 
+def spaced_addresses(text: str) -> list[Span]:
+    """Email addresses with a space behind the at sign, of any length."""
+    found, done = [], 0
+    for m in _SPACED.finditer(text):
+        start = done + len(text[done: m.start()].rstrip(_LOCAL))
+        if start < m.start():
+            found.append(Span("email", start, m.end()))
+        done = m.end()
+    return found
+
+
 def _ids(text: str) -> np.ndarray:
     """Character ids: 1 to 95 for printable ASCII, 0 for padding, 96 line feed, 97 other."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
@@ -88,14 +102,33 @@ def _ids(text: str) -> np.ndarray:
 CHARACTERS = 98
 
 
+def _address_start(text: str, at: int) -> int:
+    """Where the word before an at sign starts; one space may stand between them."""
+    at -= text[at - 1: at] == " "
+    while at and text[at - 1] != "@" and not text[at - 1].isspace():
+        at -= 1
+    return at
+
+
 def windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover every digit and at sign with some text around it."""
-    out: list[int] = []
+    """Starts of overlapping windows that cover every digit and at sign with some text around it.
+
+    Around an at sign that includes the whole words before and behind it.
+    """
+    parts: list[tuple[int, int]] = []
     for m in _SIGNS.finditer(text):
-        low, high = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
+        low, high = m.start() - MARGIN, m.end() + MARGIN
+        if "@" in m[0]:
+            low = min(low, _address_start(text, m.start()) - 2)
+            high = max(high, _BEHIND.match(text, m.end()).end() + 2)
+        while parts and low <= parts[-1][0]:
+            high = max(high, parts.pop()[1])
+        parts.append((low, high))
+    out: list[int] = []
+    for low, high in parts:
         if not out or low > out[-1] + WINDOW - OVERLAP:
-            out.append(low)
-        while out[-1] + WINDOW < high:
+            out.append(max(0, low))
+        while out[-1] + WINDOW < min(len(text), high):
             out.append(out[-1] + WINDOW - OVERLAP)
     return out
 
@@ -128,10 +161,11 @@ def reconcile(spans: list[tuple[float, Span]]) -> list[Span]:
 
 
 def _tagged(text: str, starts: list[int], tags: np.ndarray, margin: np.ndarray) -> list[tuple[float, Span]]:
-    """Valid spans of all windows with their score.  A span cut by a window's edge is left to the next window."""
+    """Valid spans of all windows with their score.  A span cut by a window's end goes on in the next window."""
     found = []
+    cut = None  # kind, start, end and score of the span that the last window's end cuts
     for row in np.flatnonzero(tags.any(1)).tolist():
-        begin, line = starts[row], tags[row].tolist()
+        begin, line, last, cut = starts[row], tags[row].tolist(), cut, None
         i = 0
         while i < WINDOW:
             if not line[i]:
@@ -140,11 +174,15 @@ def _tagged(text: str, starts: list[int], tags: np.ndarray, margin: np.ndarray)
             kind, j = (line[i] - 1) // 2, i + 1
             while j < WINDOW and line[j] == 2 + 2 * kind:
                 j += 1
-            start, end = begin + i, min(begin + j, len(text))
-            whole = (i > 0 or begin == 0) and (j < WINDOW or end == len(text))
-            name, piece = KINDS[kind], text[start:end]
-            if whole and _LOOKS[name].fullmatch(piece) and is_valid(name, piece):
-                found.append((float(margin[row, i:j].sum()), Span(name, start, end)))
+            start, end, name = begin + i, min(begin + j, len(text)), KINDS[kind]
+            ways = [(start, float(margin[row, i:j].sum()))] if i > 0 or begin == 0 else []
+            if last and last[0] == kind and last[1] < start <= last[2] < end:
+                ways.append((last[1], last[3] + float(margin[row, last[2] - begin: j].sum())))
+            if j == WINDOW and end < len(text):
+                cut = (kind, ways[-1][0], end, ways[-1][1]) if ways else None
+            else:
+                found += [(score, Span(name, at, end)) for at, score in ways
+                          if _LOOKS[name].fullmatch(text, at, end) and is_valid(name, text[at:end])]
             i = j
     return found
 
@@ -160,9 +198,11 @@ def scan(texts: Iterable[str | None], weights: Weights) -> list[tuple[list[Span]
     for i, text in enumerate(texts):
         fixed = standard_spans(text) if starts[i] else []
         part, taken = slice(bounds[i], bounds[i + 1]), overlap_test(fixed)
+        spaced = [s for s in spaced_addresses(text) if not taken(s.start, s.end)]
+        taken = overlap_test(fixed + spaced)
         free = [(score, s) for score, s in _tagged(text, starts[i], tags[part], margin[part])
                 if not taken(s.start, s.end)]
-        out.append((fixed, sorted(fixed + reconcile(free), key=lambda s: (KINDS.index(s.kind), s.start))))
+        out.append((fixed, sorted(fixed + spaced + reconcile(free), key=lambda s: (KINDS.index(s.kind), s.start))))
     return out
 
 
@@ -174,12 +214,14 @@ def _variants(rng: np.random.Generator) -> tuple[str, str | None]:
     card = number(15)
     card += next(x for x in "0123456789" if passes_luhn(card + x))
     gap = " -."[rng.integers(3)]
+    local, domain = (".".join(word(int(n)) for n in rng.integers(3, 14, rng.integers(1, 4))) for _ in range(2))
     forms = [
         (f"({a}) {b}-{c}", "phone"), (f"{a}-{b}-{c}", "phone"), (f"{a}.{b}.{c}", "phone"), (f"+{d} {a} {b} {c}", "phone"),
         (f"00{d} {a} {b}{c}", "phone"), (f"+1 ({a}) {b}-{c}", "phone"),
         (gap.join(card[i: i + 4] for i in range(0, 16, 4)), "card"), (card, "card"),
         (".".join(map(str, rng.integers(0, 256, 4))), "ip"),
         (f"{word(6)}.{d}@{word(5)}{d[0]}.{word(7)}.com", "email"), (f"{word(4)} @ {word(6)}.org", "email"),
+        (f"{local} @ {domain}.org", "email"), (f"{local} @ {word(7)}.com", "email"),
         (f"{number(4)}-{number(2)}-{number(2)}", None), (f"{d[0]}.{d[1]}", None), (f"{b},{a}.{d}", None),
         (number(int(rng.integers(1, 13))), None), (f"@{word(7)}", None), (f"{number(2)}:{number(2)}", None),
         ("".join("0123456789abcdef"[x] for x in rng.integers(0, 16, 40)), None),
