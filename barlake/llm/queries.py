@@ -10,8 +10,8 @@ from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from barlake.llm import (fingerprints, languages, mixing, near_dedup, personal_data, quality, repeats, secret_scan,
-                         sections)
+from barlake.llm import (fingerprints, languages, line_dedup, mixing, near_dedup, periodic, personal_data, quality, repeats,
+                         search, secret_scan, sections)
 from barlake.llm.tables import map_batches
 from barlake.llm.tokens import decode, default_ranks, encode, read_ranks
 from barlake.sources.tables import read_table
@@ -128,3 +128,33 @@ def first_passages(spark: SparkSession, root: str) -> DataFrame:
 
     return repeats.remove_repeats(_documents(spark, root), digest,
                                   "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the lines that at least ten documents share."""
+    rest = line_dedup.drop_common_lines(_documents(spark, root), common_in=10)
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search.search(_documents(spark, root), read_table(spark, root, "benchmark"), top=10)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of the given documents: their number, the most repetitive one, and digests.
+
+    The digests cover all runs, one ``start,length,period`` a line, and the text
+    that is left with one period of each run.
+    """
+    found = periodic.periodic_runs(docs)
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"),
+                       lambda best, run: F.when(best.isNotNull() & (run["length"] * best["period"]
+                                                                    <= best["length"] * run["period"]), best)
+                       .otherwise(run))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
