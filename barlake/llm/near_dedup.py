@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from barlake.llm.components import connected_components
 from barlake.llm.shingles import mix, shingle_sets
-from barlake.llm.tables import id_filter, map_batches, staged
+from barlake.llm.tables import map_batches, staged
 
 
 class Similarity(NamedTuple):
@@ -64,13 +64,14 @@ def least_matches(threshold: float, size: int, miss: float) -> int:
     return size
 
 
-def _linked(sets: list[np.ndarray], signatures: np.ndarray, classes: np.ndarray, guests: np.ndarray,
+def _linked(sets: list[np.ndarray], signatures: np.ndarray, classes: np.ndarray, guests: np.ndarray, band: int,
             how: Similarity) -> list[tuple]:
     """Confirmed links that join the members into as few classes as all their links would.
 
     ``classes`` numbers the class that each member is already known to be in;
     members of one class are not compared.  Where there are ``guests``, they are
-    compared with the other members only, neither side within itself.
+    compared with the other members only, neither side within itself.  Pairs
+    that agree on a band before ``band`` are left to the bucket they share there.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
@@ -91,6 +92,9 @@ def _linked(sets: list[np.ndarray], signatures: np.ndarray, classes: np.ndarray,
             matches += (ordered[others, done:stop] == ordered[i, done:stop]).sum(1, dtype=np.int32)
             keep = matches >= limit
             others, matches, done = others[keep], matches[keep], stop
+        before = (ordered[others, :band * how.rows] == ordered[i, :band * how.rows]).reshape(len(others), band, how.rows)
+        new = ~before.all(2).any(1)
+        others, matches = others[new], matches[new]
         for j in others[np.argsort(-matches, kind="stable")].tolist():
             if root[j] != root[i]:
                 a, b = sets[order[i]], sets[order[j]]
@@ -132,11 +136,10 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str
         rows, sketch, "doc_id long, n_shingles long, low long, high long, bands array<long>"), "sketches")
     # Equal sets are one node, named by their smallest id.
     same = ["n_shingles", "low", "high"]
-    nodes = sketches.where("doc_id is not null and n_shingles > 0").groupBy(same).agg(
-        F.min("doc_id").alias("id"), F.min("bands").alias("bands"))
-    members = staged(_bucket_members(staged(nodes, "nodes"), how.block), "members")
-    links = staged(_bucket_links(rows, members, how), "pairs")
-    links = links.select("a", "b").union(_links_across_blocks(rows, members, links, how))
+    nodes = staged(sketches.where("doc_id is not null and n_shingles > 0").groupBy(same).agg(
+        F.min("doc_id").alias("id"), F.min("bands").alias("bands")), "nodes")
+    links = staged(_bucket_links(rows, nodes, how), "pairs")
+    links = links.union(_links_across_blocks(rows, nodes, links, how))
     classes = connected_components(links)
     named = nodes.drop("bands").join(classes, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component_id"))
@@ -146,77 +149,75 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str
         F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))
 
 
-def _bucket_members(nodes: DataFrame, block: int) -> DataFrame:
-    """``id, bucket, blocks, block, first``: members of every bucket that holds two nodes or more.
+def _bucket_members(nodes: DataFrame, block: int, larger_than: int) -> DataFrame:
+    """Members of every bucket of more than ``larger_than`` nodes that are not yet all of one class.
 
-    Buckets with the same members are kept once.
+    Each has its ``id``, ``class``, ``bucket`` and ``band``, its ``block`` out of
+    ``blocks``, and the bucket's ``first`` member and that member's class,
+    ``main``.  Of buckets with the same members, that of the first band is kept.
     """
-    banded = nodes.select("id", F.explode("bands").alias("bucket"))
+    banded = nodes.select("id", "class", F.posexplode("bands").alias("band", "bucket"))
     code = lambda seed: F.bit_xor(F.xxhash64("id", F.lit(seed)))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first"),
-                                           code(1).alias("c1"), code(2).alias("c2")).where("n > 1")
-    different = buckets.groupBy("n", "first", "c1", "c2").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.col("n") / block)
-    return banded.join(different.select("bucket", "first", blocks.alias("blocks")), "bucket").select(
-        "id", "bucket", "first", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
+    buckets = banded.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("band").alias("at"), F.min("id").alias("first"),
+        F.min_by("class", "id").alias("main"), F.min("class").alias("low"), F.max("class").alias("high"),
+        code(1).alias("c1"), code(2).alias("c2")).where((F.col("n") > larger_than) & (F.col("low") != F.col("high")))
+    different = buckets.groupBy("n", "first", "main", "c1", "c2").agg(F.min_by("bucket", "at").alias("bucket"))
+    different = different.select("bucket", "first", "main", F.ceil(F.col("n") / block).alias("blocks"))
+    return banded.join(different, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
 
 
-def _with_sets(rows: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
-    """Members with their signature and shingle set, computed once for each document that has a bucket."""
+def _compare(rows: DataFrame, groups: DataFrame, how: Similarity) -> DataFrame:
+    """Links inside each ``(bucket, block, chunk)``, between guests and others where it has guests.
+
+    Signatures and shingle sets are computed once for each document that has a bucket.
+    """
     def full(batch: dict[str, list]) -> dict[str, list]:
         sets = shingle_sets(batch["text"], how.words)
         return {"id": batch["doc_id"], "shingles": [s.tobytes() for s in sets],
                 "signature": [signature(s, how.bands * how.rows).tobytes() for s in sets]}
 
-    ids = members.select(F.col("id").alias("doc_id")).distinct()
-    met = rows.where(id_filter(ids)("doc_id")).join(ids, "doc_id", "left_semi")
-    sets = map_batches(met, full, "id long, shingles binary, signature binary")
-    return members.join(sets, "id")
-
-
-def _compare(groups: DataFrame, how: Similarity) -> DataFrame:
-    """Links inside each ``(bucket, block, chunk)``, between guests and others where it has guests."""
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].to_pylist()
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
         signatures = np.stack([np.frombuffer(x, np.uint32) for x in table["signature"].to_pylist()])
         known = np.unique(table["class"].to_numpy(), return_inverse=True)[1]
-        links = _linked(sets, signatures, known, table["guest"].to_numpy(), how)
+        links = _linked(sets, signatures, known, table["guest"].to_numpy(), table["band"][0].as_py(), how)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    return groups.select("bucket", "block", "chunk", "id", "class", "guest", "shingles", "signature").groupBy(
-        "bucket", "block", "chunk").applyInArrow(compare, "a long, b long")
+    groups = groups.select("bucket", "block", "chunk", "band", "id", "class", "guest")
+    # Written out, the ids have a known size: Spark sends few to the texts, and shuffles texts only for many.
+    ids = staged(groups.select(F.col("id").alias("doc_id")).distinct(), "members")
+    sets = map_batches(rows.join(ids, "doc_id", "left_semi"), full, "id long, shingles binary, signature binary")
+    return groups.join(sets, "id").groupBy("bucket", "block", "chunk").applyInArrow(compare, "a long, b long")
 
 
-def _bucket_links(rows: DataFrame, members: DataFrame, how: Similarity) -> DataFrame:
+def _bucket_links(rows: DataFrame, nodes: DataFrame, how: Similarity) -> DataFrame:
     """Links inside the blocks of each bucket.  Every block also sees the bucket's first member."""
+    members = staged(_bucket_members(nodes.withColumn("class", F.col("id")), how.block, 1), "members")
     shared = F.when((F.col("id") == F.col("first")) & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = members.withColumns({
-        "class": F.col("id"), "chunk": F.lit(0), "guest": F.lit(False),
-        "block": F.explode(F.coalesce(shared.cast("array<long>"), F.array("block")))})
-    return _compare(_with_sets(rows, spread, how), how)
+    return _compare(rows, members.withColumns({
+        "chunk": F.lit(0), "guest": F.lit(False),
+        "block": F.explode(F.coalesce(shared.cast("array<long>"), F.array("block")))}), how)
 
 
-def _links_across_blocks(rows: DataFrame, members: DataFrame, links: DataFrame, how: Similarity) -> DataFrame:
+def _links_across_blocks(rows: DataFrame, nodes: DataFrame, links: DataFrame, how: Similarity) -> DataFrame:
     """Links between blocks of one bucket.
 
     Members already in the class of the bucket's first member need no further
     comparison with each other.  Only the others visit every block, in chunks
     no larger than a block, so a task never holds more than two blocks.
     """
-    wide = members.where("blocks > 1")
-    if wide.isEmpty():
-        return links.select("a", "b").limit(0)
-    classes = staged(connected_components(links), "classes")
-    label = lambda name, to: classes.select(F.col("id").alias(name), F.col("component").alias(to))
-    labelled = wide.join(label("id", "own"), "id", "left").join(label("first", "main"), "first", "left").withColumn(
-        "class", F.coalesce("own", "id"))
-    wide = labelled.select("id", "bucket", "blocks", "block", "class")
-    apart = labelled.where(F.col("class") != F.coalesce("main", "first")).select(wide.columns)
+    classes = connected_components(links)
+    known = nodes.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
+    members = staged(_bucket_members(known, how.block, how.block), "members")
+    if members.isEmpty():
+        return links.limit(0)
+    apart = members.where(F.col("class") != F.col("main"))
     chunks = apart.groupBy("bucket").agg(F.ceil(F.count("*") / how.block).alias("chunks"))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1).cast("array<long>"))
-    hosts = wide.join(chunks, "bucket").withColumn("chunk", every("chunks")).withColumn("guest", F.lit(False))
+    hosts = members.join(chunks, "bucket").withColumn("chunk", every("chunks")).withColumn("guest", F.lit(False))
     guests = apart.join(chunks, "bucket").withColumns({
         "block": every("blocks"), "chunk": F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")), "guest": F.lit(True)})
-    return _compare(_with_sets(rows, hosts.unionByName(guests), how), how)
+    return _compare(rows, hosts.unionByName(guests), how)
