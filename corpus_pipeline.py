@@ -13,7 +13,7 @@ from barlake.llm.mixing import measured, mixing_plan, with_copies
 from barlake.llm.near_dedup import near_duplicates
 from barlake.llm.quality import failed_rules, text_metrics
 from barlake.llm.secret_scan import mask_secrets
-from barlake.llm.tables import id_filter, staged
+from barlake.llm.tables import staged
 from barlake.llm.tokens import encode_documents
 from barlake.sources.tables import read_table
 
@@ -24,15 +24,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near duplicates; a repeated id is one document.
+    """Keep the document with the smallest id of each class of near duplicates, and one of each repeated row.
 
-    Only texts whose id may be repeated or dropped are shuffled to find out.
+    Rows are told apart by id and text, so different texts may share an id or
+    have none.  Written out, the rows to drop have a known size: Spark sends few
+    of them to the texts, and shuffles the texts only for many.
     """
-    ids = staged(near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.count("*").alias("rows"), F.max("kept").alias("kept")), "verdicts")
-    in_doubt = id_filter(ids.where("rows > 1 or not kept"))("doc_id") & F.col("doc_id").isNotNull()
-    settled = docs.where(in_doubt).join(ids.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(~in_doubt).union(settled.select(docs.columns))
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    classes = near_duplicates(docs.select(row.alias("doc_id"), "text")).groupBy(
+        F.col("doc_id").alias("row"), F.col("component_id").alias("class")).agg(F.count("*").alias("rows"))
+    named = staged(classes.join(docs.select(row.alias("row"), "doc_id").distinct(), "row"), "classes")
+    best = named.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("best"))
+    verdicts = staged(named.join(best, "class").select("row", "rows", (F.col("row") == F.col("best")).alias("kept"))
+                      .where("rows > 1 or not kept"), "verdicts")
+    once = docs.join(verdicts, row == verdicts["row"], "left_anti")
+    repeated = docs.join(verdicts.where("kept"), row == verdicts["row"], "left_semi")
+    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,11 +49,13 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take documents as often as the mix asks for: never, once or twice."""
-    rows = staged(measured(docs), "sizes")
+    row = F.xxhash64(docs["doc_id"], docs["text"], docs["source"])
+    rows = staged(measured(docs.select(row.alias("doc_id"), "source", "text")), "sizes")
     copies = with_copies(rows, mixing_plan(rows)).where("copies > 0").select("doc_id", "copies").distinct()
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return taken.drop("copy")
+    copies = staged(copies, "copies")
+    whole = F.struct(*[docs[c] for c in docs.columns])
+    return docs.join(copies, row == copies["doc_id"]).select(
+        F.explode(F.array_repeat(whole, copies["copies"].cast("int"))).alias("taken")).select("taken.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
