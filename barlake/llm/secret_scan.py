@@ -79,11 +79,16 @@ def name_score(name: str) -> int:
 
 def literal_score(literal: str) -> int:
     """How much a literal looks like a generated or chosen secret, from 0 to 3."""
-    if len(literal) < 8 or re.search(r"\s|\$\{|^<.*>$|^[*xX.]+$", literal):
+    return _look(Counter(literal), len(literal), literal[:1] + literal[-1:], "${" in literal)
+
+
+def _look(counts: Counter, length: int, ends: str, template: bool) -> int:
+    """``literal_score`` from a literal's characters, its first and last one, and whether it has a placeholder."""
+    if length < 8 or template or ends == "<>" or counts.keys() <= set("*xX.") or any(map(str.isspace, counts)):
         return 0
-    bits = -sum(n / len(literal) * math.log2(n / len(literal)) for n in Counter(literal).values())
-    classes = sum(bool(re.search(p, literal)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return (bits >= 2.5) + (classes >= 2) + (len(literal) >= 16 and bits >= 3)
+    bits = -math.fsum(n / length * math.log2(n / length) for n in counts.values())
+    kinds = {"a" if "a" <= c <= "z" else "A" if "A" <= c <= "Z" else "0" if "0" <= c <= "9" else "" for c in counts}
+    return (bits >= 2.5) + (len(kinds) >= 2) + (length >= 16 and bits >= 3)
 
 
 def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
@@ -137,12 +142,23 @@ def assigned_secrets(text: str) -> list[Secret]:
     for i in reversed(range(len(strength))):
         for j in sources[i]:
             strength[j] = max(strength[j], strength[i])
-    found: dict[int, Secret] = {}  # by end: a literal inside another one with the same end adds nothing
+    by_end: dict[int, list[tuple[int, int]]] = {}
     for sensitive, own in zip(strength, literals):
         for start, end in own if sensitive >= 2 else ():
-            if end not in found and (look := literal_score(text[start:end])) and sensitive + look >= THRESHOLD:
-                found[end] = Secret("assign", start, end, start)
-    return list(found.values())
+            by_end.setdefault(end, []).append((start, sensitive))
+    # Literals with one end are read once, from the shortest on; the longest that counts covers the others.
+    found = []
+    for end, group in by_end.items():
+        counts, done, longest, template = Counter(), end, None, text.rfind("${", min(group)[0], end)
+        for start, sensitive in sorted(group, reverse=True):
+            counts.update(text[start:done])
+            done = start
+            look = _look(counts, end - start, text[start] + text[end - 1], template >= start) if start < end else 0
+            if look and sensitive + look >= THRESHOLD:
+                longest = start
+        if longest is not None:
+            found.append(Secret("assign", longest, end, longest))
+    return found
 
 
 def scan(texts: Iterable[str | None]) -> list[tuple[list[Secret], list[Secret]]]:
