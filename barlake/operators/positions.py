@@ -95,3 +95,23 @@ def with_neighbours(df: DataFrame, key: str, order: str, cols: list[str],
                            **{f"_next_{c}": F.coalesce(f"_in_{c}", f"_nf_{c}") for c in cols}})
     drop = ["_c", POS] + [f"_{p}_{c}" for c in cols for p in ("ip", "in", "pl", "nf")]
     return out.drop(*drop)
+
+
+def nth_smallest(df: DataFrame, column: str, n: int) -> int | None:
+    """The ``n``-th smallest value of a whole-number column, from 1; null if there are fewer.
+
+    Each pass counts values in at most 4,097 slices of the range still open, so nothing is sorted.
+    """
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    while low is not None and low < high:
+        width = (high - low) // 4096 + 1
+        slices = df.where(F.col(column).between(low, high)).groupBy(
+            F.expr(f"(`{column}` - {low}) div {width}").alias("slice")).count()
+        for at, count in sorted(map(tuple, slices.collect())):
+            if n <= count:
+                low, high = low + at * width, min(high, low + (at + 1) * width - 1)
+                break
+            n -= count
+        else:
+            return None
+    return low

@@ -151,11 +151,15 @@ def load_star(spark: SparkSession, bars: DataFrame, paths: StarPaths, wide: bool
 def read_star(spark: SparkSession, paths: StarPaths, wide: bool = False) -> DataFrame:
     """The star joined back into bars: one row per fact."""
     fact = read_table_as(spark, paths.fact_stock, WIDE_FACT_SCHEMA if wide else FACT_STOCK_SCHEMA)
-    stock = read_table_as(spark, paths.dim_stock, DIM_STOCK_SCHEMA)
-    date = (read_table_as(spark, paths.dim_date, DIM_DATE_SCHEMA).drop("month")
-            .withColumnRenamed("date", "datetime"))
-    out = fact.drop("month").join(stock, "stock_id").join(date, "date_id")
-    if not wide:
-        prices = read_table_as(spark, paths.dim_price, DIM_PRICE_SCHEMA).drop("month")
-        out = out.join(prices, "price_id")
+    return join_star(fact, read_table_as(spark, paths.dim_stock, DIM_STOCK_SCHEMA),
+                     read_table_as(spark, paths.dim_date, DIM_DATE_SCHEMA),
+                     None if wide else read_table_as(spark, paths.dim_price, DIM_PRICE_SCHEMA))
+
+
+def join_star(fact: DataFrame, stocks: DataFrame, dates: DataFrame, prices: DataFrame | None) -> DataFrame:
+    """One bar per fact; ``prices`` is None where the fact holds them itself."""
+    out = fact.drop("month").join(stocks, "stock_id").join(
+        dates.drop("month").withColumnRenamed("date", "datetime"), "date_id")
+    if prices is not None:
+        out = out.join(prices.drop("month"), "price_id")
     return out.select("ticker", "datetime", "timeframe", *PRICES, "volume")

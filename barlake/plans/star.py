@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import warehouse as W
+from barlake.operators.bars import daily_series
 from barlake.operators.feed import monotonic_gate
+from barlake.operators.positions import nth_smallest
 from barlake.operators.series import with_moving_averages
-from barlake.plans.sql import KEYED_BARS
+from barlake.operators.star_sync import standing_star, sync_star
+from barlake.plans.sql import DAILY_SERIES, KEYED_BARS
 from barlake.session import work_dir
 from barlake.sources.tables import read_table
 
@@ -74,10 +77,14 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def star_daily_features(spark: SparkSession, root: str) -> DataFrame:
-    """Daily bars of the star (stamped at midnight) with 30- and 90-bar moving averages of close."""
-    bars = star_replay_load(spark, root)
-    daily = bars.where(F.col("datetime") == F.date_trunc("day", "datetime").cast("timestamp_ntz"))
-    out = with_moving_averages(daily, "close", (30, 90))
+    """Daily bars, kept in a star, with 30- and 90-bar moving averages of close.
+
+    Only the daily series enters the star, so no other bar at the same time can take a daily bar's place.
+    """
+    paths = W.StarPaths.under(work_dir(spark, "daily_star"))
+    daily = daily_series(read_table(spark, root, "stock_data")).withColumn("timeframe", F.lit("1d"))
+    W.load_star(spark, daily, paths)
+    out = with_moving_averages(W.read_star(spark, paths), "close", (30, 90))
     return out.select("ticker", "datetime", "open", "high", "low", "close", "volume", "ma30", "ma90")
 
 
@@ -90,11 +97,39 @@ def feature_export(spark: SparkSession, root: str) -> DataFrame:
             .schema(FEATURE_SCHEMA).csv(path))
 
 
-FEATURE_EXPORT_SQL = "WITH " + STAR_BARS.replace("bars AS", "bars0 AS") + """,
-daily AS (SELECT * FROM bars0 WHERE datetime = date_trunc('day', datetime)
-          QUALIFY row_number() OVER (PARTITION BY ticker, datetime ORDER BY id) = 1)
+FEATURE_EXPORT_SQL = "WITH " + DAILY_SERIES + """
 SELECT ticker, datetime, open, high, low, close, volume,
   avg(close) OVER (PARTITION BY ticker ORDER BY datetime ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30,
   avg(close) OVER (PARTITION BY ticker ORDER BY datetime ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS ma90
 FROM daily"""
 
+
+def incremental_star_sync(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Keep a standing star in step with the landing table over three runs; one row per run.
+
+    The first run sees the half of the landing table with the lowest ids, the
+    others all of it.  ``base`` is the folder of the star; one that exists
+    already is carried on from its saved offset.
+    """
+    landing = read_table(spark, root, "stock_data")
+    star = standing_star(spark, base or work_dir(spark, "standing_star"))
+    half = nth_smallest(landing, "id", (landing.count() + 1) // 2)
+    runs = [(run, *sync_star(rows, star)) for run, rows in enumerate(
+        [landing.where(F.col("id") <= half), landing, landing], 1)]
+    return spark.createDataFrame(runs, "run int, rows_read bigint, saved_offset bigint, new_stocks bigint, "
+                                       "new_dates bigint, new_facts bigint, total_facts bigint")
+
+
+INCREMENTAL_STAR_SYNC_SQL = "WITH " + STAR_BARS + """,
+half AS (SELECT id FROM stock_data ORDER BY id LIMIT 1 OFFSET (SELECT (count(*) + 1) // 2 - 1 FROM stock_data)),
+total AS (SELECT max(id) AS top, count(*) AS n, count(*) FILTER (id <= (FROM half)) AS n1 FROM stock_data),
+facts AS (SELECT ticker, datetime, min(id) <= (FROM half) AS early FROM bars GROUP BY ALL),
+stocks AS (SELECT ticker, bool_or(early) AS early FROM facts GROUP BY 1),
+dates AS (SELECT datetime, bool_or(early) AS early FROM facts GROUP BY 1),
+added AS (SELECT (SELECT count(*) FILTER (early) FROM stocks) AS s1, (SELECT count(*) FROM stocks) AS s,
+                 (SELECT count(*) FILTER (early) FROM dates) AS d1, (SELECT count(*) FROM dates) AS d,
+                 (SELECT count(*) FILTER (early) FROM facts) AS f1, (SELECT count(*) FROM facts) AS f)
+SELECT 1 AS run, n1 AS rows_read, (FROM half) AS saved_offset, s1 AS new_stocks, d1 AS new_dates, f1 AS new_facts,
+       f1 AS total_facts FROM total, added
+UNION ALL SELECT 2, n - n1, top, s - s1, d - d1, f - f1, f FROM total, added
+UNION ALL SELECT 3, 0, top, 0, 0, 0, f FROM total, added"""
