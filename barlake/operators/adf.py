@@ -7,12 +7,10 @@ rows - is solved from sums of outer products of the row vector
 ``z = [1, x[t], dx[t-1], ..., dx[t-K], dx[t]]``:
 
 * Spark builds z per row with chunked look-backs (no series in one task);
-* each partition sums z z' per (series, sample bucket) - rows t < K one by one,
-  the rest together - so a long series is spread over all its partitions;
-* a Spark aggregate adds the partial sums;
-* a small per-series solve picks k by AIC and returns the t-value of x[t].
-
-Series short enough for one task are solved there directly instead.
+* each partition sums z z' per series, so a long series is spread over all its
+  partitions and sends one small matrix from each; rows t < K go as they are;
+* a small per-series solve adds the matrices, picks k by AIC and returns the
+  t-value of x[t].
 
 Values are standardised per series first (the t-value and the AIC ranking
 do not change), which keeps the sums well conditioned.
@@ -39,7 +37,7 @@ def max_lag(n):
 
 
 def solve(key: str, label: str, dim: int):
-    """Per-series solve: the summed matrix of the common sample plus the few early rows."""
+    """Per-series solve: the matrices of the common sample plus the few early rows."""
     cols = ["adf_stat", "p_value", "lags_used", "nobs", "crit_1", "crit_5", "crit_10"]
 
     def run(summed: pd.DataFrame, early: pd.DataFrame) -> pd.DataFrame:
@@ -50,9 +48,8 @@ def solve(key: str, label: str, dim: int):
         res = None
         if bool(summed["_ok"].iloc[0]):
             mats = {kk: np.zeros((dim, dim))}
-            for i, v in zip(summed["_i"], summed["_v"]):
-                if not pd.isna(i):
-                    mats[kk].flat[int(i)] = v
+            for m in summed["_m"].dropna():
+                mats[kk] += np.asarray(m, dtype=float).reshape(dim, dim)
             for t, z in zip(early["_t"], early["_z"]):
                 z = np.asarray(z, dtype=float)
                 mats[int(t)] = np.outer(z, z)
@@ -99,7 +96,7 @@ def _select_and_refit(mats: dict, kk: int, dim: int):
         return None
     beta, inv, ssr, nobs = fit
     p = k + 2
-    if nobs <= p or ssr <= 0:
+    if nobs <= p or ssr <= 0 or inv[1, 1] <= 0:
         return None
     stat = float(beta[1] / math.sqrt(ssr / (nobs - p) * inv[1, 1]))
     return {"adf_stat": stat, "p_value": adf_pvalue(stat), "lags_used": k, "nobs": nobs,
@@ -145,12 +142,10 @@ def adf(df: DataFrame, x: str, key: str, order: str, label: str) -> DataFrame:
                                        for j, v in enumerate(lagged, 1)], u("_nx") - u("_x"))
     rows = (scan.join(stats.where("_ok"), key).where(F.col("_nx").isNotNull())
                 .select(key, (F.col(POS) - 1).alias("_t"), "_k", z.alias("_z")))
-    # Rows of the common sample (t >= k): summed partition by partition, then across partitions.
+    # Rows of the common sample (t >= k), summed partition by partition.
     partial = rows.where(F.col("_t") >= F.col("_k")).select(key, "_z").mapInPandas(
         partial_sums(key), f"{key} string, _m array<double>")
-    summed = (partial.select(key, F.posexplode("_m").alias("_i", "_v"))
-                     .groupBy(key, "_i").agg(F.sum("_v").alias("_v")))
-    summed = summed.join(stats.select(key, "_k", "_ok"), key, "right")
+    summed = partial.join(stats.select(key, "_k", "_ok"), key, "right")
     # The few rows before it (t < k, at most k per series) go to the solve as they are.
     early = rows.where(F.col("_t") < F.col("_k")).select(key, "_t", "_z")
     return (summed.groupBy(key).cogroup(early.groupBy(key))

@@ -12,7 +12,7 @@ bucket of the id; a merge rewrites only the buckets its batch touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import epoch_ms_to_wallclock
@@ -74,3 +74,21 @@ def merge_changes(spark: SparkSession, changes: DataFrame, state_path: str, stag
     merged.write.mode("overwrite").parquet(stage)
     (spark.read.parquet(stage).repartition("bucket").write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
+
+
+def version_history(events: DataFrame) -> DataFrame:
+    """Every version of each record: ``id, from_lsn, to_lsn, changed_at`` and the row's values.
+
+    A change opens a version and ends the one before it; a delete only ends
+    one.  ``to_lsn`` is null while a version holds.  Of repeated deliveries the
+    first counts.  Changes without a log position have no place in the history.
+    """
+    lsn = F.col("source.lsn")
+    changes = events.where(F.col("op").isNotNull() & lsn.isNotNull()).groupBy("record_id", lsn.alias("from_lsn")).agg(
+        F.min_by(F.struct("op", F.col("source.ts_ms").alias("ts_ms"), "after"), "event_offset").alias("c"))
+    spans = changes.withColumn("to_lsn", F.lead("from_lsn").over(Window.partitionBy("record_id").orderBy("from_lsn")))
+    after = F.col("c.after")
+    values = [epoch_ms_to_wallclock(after[c]).alias(c) if c == "datetime" else after[c].alias(c) for c in ROW[1:]]
+    return spans.where(F.col("c.op") != "d").select(
+        F.col("record_id").alias("id"), "from_lsn", "to_lsn", F.timestamp_millis(F.col("c.ts_ms")).alias("changed_at"),
+        *values)

@@ -27,3 +27,21 @@ SELECT record_id AS id, after.ticker AS ticker,
        after.open AS open, after.high AS high, after.low AS low, after.close AS close,
        after.volume AS volume
 FROM c WHERE op <> 'd'"""
+
+
+def bar_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each captured bar, with the span of log positions in which it held."""
+    path = work_dir(spark, "bar_versions")
+    C.version_history(read_table(spark, root, "change_events")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+BAR_VERSION_HISTORY_SQL = """
+WITH e AS (
+  SELECT * FROM change_events WHERE op IS NOT NULL AND source.lsn IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY record_id, source.lsn ORDER BY event_offset) = 1),
+v AS (SELECT *, lead(source.lsn) OVER (PARTITION BY record_id ORDER BY source.lsn) AS to_lsn FROM e)
+SELECT record_id AS id, source.lsn AS from_lsn, to_lsn, make_timestamptz(source.ts_ms * 1000) AS changed_at,
+       after.ticker AS ticker, CAST(make_timestamp(after.datetime * 1000) AS TIMESTAMP) AS datetime,
+       after.open AS open, after.high AS high, after.low AS low, after.close AS close, after.volume AS volume
+FROM v WHERE op <> 'd'"""

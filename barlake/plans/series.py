@@ -142,10 +142,15 @@ def pacf(spark: SparkSession, root: str, nlags: int = 40) -> DataFrame:
 
 
 def stationarity_report(spark: SparkSession, root: str) -> DataFrame:
-    """ADF unit-root test of each ticker's daily close and of its first difference."""
-    bars = daily(spark, root)
+    """ADF unit-root test of each ticker's daily close and of its first difference: two rows a ticker."""
+    return unit_roots(daily(spark, root))
+
+
+def unit_roots(bars: DataFrame) -> DataFrame:
+    """ADF tests of ``close`` and of its first difference.  Tickers too short for a test have rows of nulls."""
     levels = adf(bars, "close", "ticker", "datetime", "close")
-    diffs = adf(diff_op(bars, "close"), "close_diff", "ticker", "datetime", "diff")
+    changes = with_lag(bars, "close", "before").withColumn("change", F.col("close") - F.col("before"))
+    diffs = adf(changes, "change", "ticker", "datetime", "diff")
     return levels.unionByName(diffs)
 
 

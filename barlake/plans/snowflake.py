@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from barlake.functions.calendar import calendar_columns
 from barlake.operators import layout as L
@@ -13,11 +14,14 @@ from barlake.operators import quality as Q
 from barlake.schemas import SNOWFLAKE_SCHEMAS
 from barlake.session import work_dir
 from barlake.sources.tables import read_table
+from barlake.sources.standing import StandingTables
 from barlake.sources.versioned import read_current, write_version
 
 FACT = "fact_stock_market"
 TABLES = ["fact_stock_market", "dim_stocks", "dim_companies", "dim_exchanges", "dim_countries"]
 
+YEARS = [2023, 2024]  # trades of other years are outside the warehouse
+
 # Primary keys of the warehouse tables present.
 PRIMARY_KEYS = {
     "fact_stock_market": ["transaction_id", "transaction_time"],
@@ -165,6 +169,64 @@ def _quality_sql() -> str:
 SNOWFLAKE_QUALITY_REPORT_SQL = _quality_sql()
 
 
+TRADE = ["transaction_id", "transaction_time", "price", "volume", "transaction_type", "stock_id", "company_id",
+         "exchange_id", "country_id"]
+
+
+def trade_warehouse(spark: SparkSession, base: str) -> StandingTables:
+    """The warehouse under ``base``: five tables, trades by year, and what was refused for each."""
+    refused = {f"refused_{name}": StructType([*(StructField(f.name, f.dataType) for f in schema.fields),
+                                              StructField("reasons", ArrayType(StringType()))])
+               for name, schema in SNOWFLAKE_SCHEMAS.items()}
+    return StandingTables(spark, base, SNOWFLAKE_SCHEMAS | refused, {FACT: "year(transaction_time)"})
+
+
+def snowflake_constrained_load(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Load the warehouse so that all its constraints hold; returns the accepted trades.
+
+    Tables load after those that they refer to, and foreign keys are checked
+    against accepted rows only, so a refusal carries over to all rows that
+    depend on it.  Refused rows are kept with their reasons.  All tables of
+    ``base`` change at once: readers see the old warehouse until the new one is whole.
+    """
+    warehouse = trade_warehouse(spark, base or work_dir(spark, "trade_warehouse"))
+    change, accepted = warehouse.change(), {}
+    for name in reversed(TABLES):  # from countries to trades
+        fks = [(fk, accepted[fk.parent]) for fk in FOREIGN_KEYS if fk.child == name]
+        rows = Q.annotate_rules(read_table(spark, root, name).distinct(), name, PRIMARY_KEYS[name],
+                                not_null_columns(name), fks, CHECKS)
+        if name == FACT:
+            outside = F.coalesce(~F.year("transaction_time").isin(YEARS), F.lit(False))
+            rows = rows.withColumn("rules", F.when(outside, F.array_append("rules", F.lit("range:transaction_time")))
+                                   .otherwise(F.col("rules")))
+        path = work_dir(spark, f"checked_{name}")
+        rows.write.parquet(path)
+        rows = spark.read.parquet(path)
+        accepted[name] = change.replace(name, rows.where(F.size("rules") == 0))
+        change.replace(f"refused_{name}", rows.where(F.size("rules") > 0).withColumnRenamed("rules", "reasons"))
+    change.publish()
+    return warehouse.read(FACT).select(*TRADE)
+
+
+def _constrained_sql() -> str:
+    """Reference SQL of the constrained load: each table keeps rows that pass, given the tables before it."""
+    parts = []
+    for table in reversed(TABLES):
+        key = ", ".join(PRIMARY_KEYS[table])
+        tests = [f"{c} IS NOT NULL" for c in not_null_columns(table)]
+        tests += [f"coalesce({c.rule}, true)" for c in CHECKS if c.table == table]
+        tests += [f"{fk.column} IN (SELECT {fk.parent_column} FROM ok_{fk.parent})" for fk in FOREIGN_KEYS
+                  if fk.child == table]
+        if table == FACT:
+            tests.append("year(transaction_time) IN (2023, 2024)")
+        parts.append(f"ok_{table} AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS held FROM "
+                     f"(SELECT DISTINCT * FROM {table})) WHERE held = 1 AND {' AND '.join(tests)})")
+    return "WITH " + ",\n".join(parts) + f"\nSELECT {', '.join(TRADE)} FROM ok_{FACT}"
+
+
+SNOWFLAKE_CONSTRAINED_LOAD_SQL = _constrained_sql()
+
+
 def snowflake_join(spark: SparkSession, root: str) -> DataFrame:
     """Every trade with its stock, company, exchange and country attributes (left joins by id)."""
     t = tables(spark, root)
