@@ -1,31 +1,26 @@
-"""Landing feed bars into the landing table: first write wins, progress only moves forward."""
+"""Changes to the landing tables: landing feed bars, and compacting finished days.
+
+Each change is published whole: bars, quarantine, progress and ids move together.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.text import norm_ticker
-from barlake.operators.bars import first_by
+from barlake.operators.bars import first_by, minute_bars, rollup_daily
 from barlake.operators.feed import advance_progress, decode_feed
-from barlake.schemas import LANDING_SCHEMA, STATUS_SCHEMA
-from barlake.sources import landing as store
-from barlake.sources.files import exists
+from barlake.schemas import LANDING_SCHEMA
+from barlake.session import work_dir
+from barlake.sources.landing import last_id, max_id, month_of
+from barlake.sources.standing import StandingTables
 
 LANDED = ["seq", "ticker", "datetime", "timeframe", "open", "high", "low", "close", "volume"]
 
 
-@dataclass
-class LandingPaths:
-    """Where the landing job keeps its tables."""
-    landing: str
-    status: str
-    quarantine: str
-    staging: str
-
-
 def new_bars(valid: DataFrame, existing: DataFrame, keep: str = "first") -> DataFrame:
     """Bars whose (ticker, datetime) is not landed yet; among repeats the lowest offset wins
     (``keep="last"``: the latest revision in the batch wins).  Landed keys are never replaced."""
@@ -36,61 +31,66 @@ def new_bars(valid: DataFrame, existing: DataFrame, keep: str = "first") -> Data
     return first.join(keys, ["ticker", "datetime"], "left_anti").select(*LANDED)
 
 
-def ensure_tables(spark: SparkSession, paths: LandingPaths) -> None:
-    """Create empty landing and progress tables when absent; never drop existing ones."""
-    if not exists(spark, paths.landing):
-        store.write_landing(spark.createDataFrame([], LANDING_SCHEMA), paths.landing)
-    if not exists(spark, paths.status):
-        spark.createDataFrame([], STATUS_SCHEMA).write.parquet(paths.status)
-
-
 def touched_months(bars: DataFrame) -> list:
     """Months holding the batch's bars (a calendar-bounded list), for partition pruning."""
-    return sorted(r[0] for r in bars.select(store.month_of(F.col("datetime"))).distinct().collect()
+    return sorted(r[0] for r in bars.select(month_of(F.col("datetime"))).distinct().collect()
                   if r[0] is not None)
 
 
-def land_batch(spark: SparkSession, messages: DataFrame, paths: LandingPaths,
-               batch_id: str = "0") -> DataFrame:
-    """Land one batch of feed messages; returns the rows this batch lands.
+def land_batch(messages: DataFrame, tables: StandingTables, batch: int | None = None) -> DataFrame:
+    """Land one batch of feed messages; returns the bars that this adds, by message offset (``seq``).
 
-    Steps, each safe to repeat: decode the batch once into a staged table;
-    quarantine rejected messages (overwriting this batch's quarantine slice);
-    stage the batch's new bars once (a replayed batch reuses its committed stage); append staged bars whose key is not in
-    the landing table yet, with ids above every id given out so far, which are
-    recorded first; then advance the saved progress from the
-    staged bars, never backwards.  Existing keys are read only from the months
-    the batch touches, so a batch never scans the whole landing table.
+    New bars get ids above all that were ever given out.  Rejected messages go
+    to the quarantine with a reason.  Progress moves forward to the landed bars,
+    never back.  All of it becomes visible at once, so a failed batch can simply
+    be repeated.  Batches of a stream are numbered: one that was published
+    before adds nothing.  Existing keys are read only from the months that the
+    batch touches.
     """
-    ensure_tables(spark, paths)
-    stage = f"{paths.staging}/batch={batch_id}"
-    if not exists(spark, f"{stage}/_SUCCESS"):
-        # Decode once into a staged table; quarantine, months and new bars all read it.
-        decoded_path = f"{paths.staging}_decoded/batch={batch_id}"
-        decoded = decode_feed(messages)
-        # Only rejected messages keep their text (for the quarantine); valid ones are typed bars.
-        decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-        decoded.select("offset", "value", "reason", *LANDED[1:]).write.mode("overwrite").parquet(
-            decoded_path)
-        decoded = spark.read.parquet(decoded_path)
-        (decoded.where(F.col("reason").isNotNull()).select("offset", "value", "reason")
-                .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
-        valid = decoded.where(F.col("reason").isNull())
-        table = store.read_landing(spark, paths.landing)
-        nearby = table.where(F.col("month").isin(touched_months(valid)))
-        new_bars(valid, nearby).write.mode("overwrite").parquet(stage)
-    landed = spark.read.parquet(stage)
-    months = touched_months(landed)
-    base = store.id_mark(spark, paths.landing)
-    table = store.read_landing(spark, paths.landing).where(F.col("month").isin(months))
-    keys = table.select(norm_ticker(F.col("ticker")).alias("ticker"), "datetime")
-    missing = landed.join(keys, ["ticker", "datetime"], "left_anti")
-    rows = missing.select((F.lit(base + 1) + F.col("seq")).alias("id"), *LANDED[1:])
-    top = landed.agg(F.max("seq")).first()[0]
-    store.record_ids(spark, paths.landing, base if top is None else base + 1 + int(top))
-    store.write_landing(rows, paths.landing, mode="append")
-    status = spark.read.parquet(paths.status)
-    nxt = advance_progress(status, landed)
-    nxt.write.mode("overwrite").parquet(paths.status + ".next")
-    spark.read.parquet(paths.status + ".next").write.mode("overwrite").parquet(paths.status)
+    spark, change = tables.spark, tables.change()
+    if batch is not None and batch <= change.start.saved.get("batch", -1):
+        return spark.createDataFrame([], "seq long, " + ", ".join(
+            f"{c} {LANDING_SCHEMA[c].dataType.simpleString()}" for c in LANDED[1:]))
+    path = work_dir(spark, "landing_batch")
+    decoded = decode_feed(messages)
+    # Only rejected messages keep their text (for the quarantine); valid ones are typed bars.
+    decoded = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    decoded.select("offset", "value", "reason", *LANDED[1:]).write.parquet(f"{path}/decoded")
+    decoded = spark.read.parquet(f"{path}/decoded")
+    valid = decoded.where(F.col("reason").isNull())
+    new_bars(valid, change.read("stock_data", touched_months(valid))).write.parquet(f"{path}/new")
+    landed = spark.read.parquet(f"{path}/new")
+    used, (least, most) = last_id(change), landed.agg(F.min("seq"), F.max("seq")).first()
+    if least is not None:
+        rows = landed.withColumn("id", F.col("seq") - least + used + 1)
+        change.append("stock_data", rows)
+        change.append("landed", rows)
+        change.replace("ticker_status", advance_progress(change.read("ticker_status"), landed))
+        used += most - least + 1
+    change.append("quarantine", decoded.where(F.col("reason").isNotNull()))
+    change.publish(last_id=used, **({} if batch is None else {"batch": batch}))
     return landed
+
+
+def compact_day(tables: StandingTables, day: dt.date, open_rule: str = "min") -> None:
+    """Replace ``day``'s minute bars (and any daily bar) of each ticker by one daily bar.
+
+    Only the day's month is read and rewritten, and readers see it before or
+    after, never in between.  Tickers without minute bars that day keep their
+    rows; new bars get new ids.  Running it again changes nothing.
+    """
+    change, month = tables.change(), day.replace(day=1)
+    rows = change.read("stock_data", [month])
+    on_day = F.to_date("datetime") == F.lit(day)
+    path = work_dir(tables.spark, "daily_bars")
+    rollup_daily(minute_bars(rows.where(on_day)), open_rule).write.parquet(path)
+    daily = tables.spark.read.parquet(path)
+    if daily.isEmpty():
+        return
+    replaced = on_day & F.col("_t").isNotNull()
+    kept = rows.join(daily.select(F.col("ticker").alias("_t")), norm_ticker(F.col("ticker")) == F.col("_t"), "left")
+    kept = kept.where(~replaced | replaced.isNull()).drop("_t")
+    number = F.row_number().over(Window.orderBy("ticker"))  # one row a ticker
+    fresh = daily.withColumn("id", number.cast("long") + last_id(change)).select(*kept.columns)
+    written = change.replace("stock_data", kept.unionByName(fresh), [month])
+    change.publish(last_id=max(last_id(change), max_id(written)))

@@ -13,11 +13,14 @@ from barlake.sources.landing import month_of
 from barlake.sources.standing import StandingTables
 
 
+STAR_TABLES = {"dim_stock": DIM_STOCK_SCHEMA, "dim_date": DIM_DATE_SCHEMA, "dim_price": DIM_PRICE_SCHEMA,
+               "fact_stock": FACT_STOCK_SCHEMA}
+STAR_SLICES = dict.fromkeys(["dim_date", "dim_price", "fact_stock"], "month")
+
+
 def standing_star(spark: SparkSession, base: str) -> StandingTables:
     """The star under ``base``: empty when new, else as the last load left it."""
-    schemas = {"dim_stock": DIM_STOCK_SCHEMA, "dim_date": DIM_DATE_SCHEMA, "dim_price": DIM_PRICE_SCHEMA,
-               "fact_stock": FACT_STOCK_SCHEMA}
-    return StandingTables(spark, base, schemas, dict.fromkeys(["dim_date", "dim_price", "fact_stock"], "month"))
+    return StandingTables(spark, base, STAR_TABLES, STAR_SLICES)
 
 
 def star_bars(star: StandingTables) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import is_weekend, prev_business_day, target_day
 from barlake.functions.text import norm_ticker
 from barlake.operators.bars import daily_series, key_versions, minute_bars, rollup_daily
+from barlake.operators.ingest import compact_day
 from barlake.operators.positions import POS, with_positions
 from barlake.operators.series import box_stats as box_stats_op
 from barlake.operators.series import box_stats_approx as box_stats_approx_op
 from barlake.plans.sql import DAILY_SERIES, MINUTE_BARS
 from barlake.session import work_dir
-from barlake.sources import landing as store
+from barlake.sources.landing import fill_new, landing_tables
 from barlake.sources.tables import read_table
 
 LANDING = ["id", "ticker", "datetime", "timeframe", "open", "high", "low", "close", "volume"]
@@ -39,13 +40,14 @@ FROM minutes GROUP BY 1, 2"""
 
 
 def daily_compaction(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 6, 25),
-                     open_rule: str = "min") -> DataFrame:
-    """Compact ``day`` of a copy of the landing table and return the whole compacted table."""
-    base = work_dir(spark, "daily_compaction")
-    table = f"{base}/stock_data"
-    store.write_landing(landing(spark, root), table)
-    store.compact_day(spark, table, day, f"{base}/stage", open_rule)
-    return store.read_landing(spark, table).select(*BAR)
+                     open_rule: str = "min", base: str | None = None) -> DataFrame:
+    """Compact ``day`` of the landing table under ``base`` and return the whole table.
+
+    A new table starts from the given bars.
+    """
+    tables = fill_new(landing_tables(spark, base or work_dir(spark, "daily_compaction")), root, ["stock_data"])
+    compact_day(tables, day, open_rule)
+    return tables.read("stock_data").select(*BAR)
 
 
 DAILY_COMPACTION_SQL = "WITH " + MINUTE_BARS + """,

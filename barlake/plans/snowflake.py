@@ -21,6 +21,7 @@ FACT = "fact_stock_market"
 TABLES = ["fact_stock_market", "dim_stocks", "dim_companies", "dim_exchanges", "dim_countries"]
 
 YEARS = [2023, 2024]  # trades of other years are outside the warehouse
+TRADES_BY_YEAR = {FACT: "year(transaction_time)"}
 
 # Primary keys of the warehouse tables present.
 PRIMARY_KEYS = {
@@ -178,7 +179,7 @@ def trade_warehouse(spark: SparkSession, base: str) -> StandingTables:
     refused = {f"refused_{name}": StructType([*(StructField(f.name, f.dataType) for f in schema.fields),
                                               StructField("reasons", ArrayType(StringType()))])
                for name, schema in SNOWFLAKE_SCHEMAS.items()}
-    return StandingTables(spark, base, SNOWFLAKE_SCHEMAS | refused, {FACT: "year(transaction_time)"})
+    return StandingTables(spark, base, SNOWFLAKE_SCHEMAS | refused, TRADES_BY_YEAR)
 
 
 def snowflake_constrained_load(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ LANDING_SCHEMA = _s(("id", LongType(), False), ("ticker", StringType(), True),
                     ("volume", LongType(), True))
 STATUS_SCHEMA = _s(("ticker", StringType(), False),
                    ("last_processed_time", TimestampNTZType(), True))
+QUARANTINE_SCHEMA = _s(("offset", LongType(), True), ("value", StringType(), True), ("reason", StringType(), True))
 DIM_STOCK_SCHEMA = _s(("stock_id", LongType(), False), ("ticker", StringType(), False))
 # Star tables that grow with bars carry ``month`` (first day of the bar's month) as their
 # partition column, so a load reads back only the months its bars touch.
@@ -38,8 +39,23 @@ BAR_MESSAGE_SCHEMA = _s(("Ticker", StringType(), True), ("Datetime", TimestampNT
                         ("Close", DoubleType(), True), ("Volume", LongType(), True))
 FEED_SCHEMA = "offset bigint, topic string, partition int, kafka_time timestamp, value string"
 
-# Snowflake warehouse of trades: the trade fact and the dimensions present with it.
+# Snowflake warehouse of trades: the trade fact and its dimensions.
 SNOWFLAKE_SCHEMAS = {
+    "dim_sectors": _s(("sector_id", StringType(), False), ("sector_name", StringType(), True)),
+    "dim_industries": _s(("industry_id", IntegerType(), False), ("industry_name", StringType(), True),
+                         ("sector_id", StringType(), False)),
+    "dim_interest_rates": _s(("interest_rate_id", StringType(), False), ("rate", DoubleType(), True),
+                             ("description", StringType(), True), ("effective_date", TimestampNTZType(), True),
+                             ("country_id", StringType(), False)),
+    "dim_exchange_rates": _s(("exchange_rate_id", StringType(), False), ("currency_pair", StringType(), True),
+                             ("rate", DoubleType(), True), ("effective_date", TimestampNTZType(), True),
+                             ("source", StringType(), True)),
+    "dim_economic_indicators": _s(("economic_indicator_id", StringType(), False), ("indicator_name", StringType(), True),
+                                  ("value", DoubleType(), True), ("measurement_date", TimestampNTZType(), True),
+                                  ("country_id", StringType(), False), ("source", StringType(), True)),
+    "dim_time": _s(("transaction_time", TimestampNTZType(), False),
+                   *((c, IntegerType(), True) for c in ("year", "quarter", "month", "day", "day_of_week", "hour",
+                                                        "minute"))),
     "dim_countries": _s(("country_id", StringType(), False), ("country_name", StringType(), True),
                         ("continent", StringType(), True)),
     "dim_exchanges": _s(("exchange_id", StringType(), False), ("exchange_name", StringType(), True),

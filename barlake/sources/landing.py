@@ -1,86 +1,56 @@
-"""The landing table of bars, stored as Parquet partitioned by bar month.
+"""The landing table of bars and what belongs to it, as standing tables.
 
-Partitioning by ``month`` (the first day of the bar's month) lets one month be
-replaced on its own with a dynamic partition overwrite, which is how a
-finished day's minute bars are compacted into one daily bar without readers
-ever seeing the day twice.  Month partitions keep file counts low for long
-daily histories; a time filter on ``month`` prunes partitions.
+``stock_data`` holds the bars, kept by month; ``ticker_status`` the time up to
+which each ticker is processed; ``quarantine`` the messages that are no bars;
+``landed`` which message each landed bar came from.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from barlake.functions.text import norm_ticker
-from barlake.operators.bars import minute_bars, rollup_daily
-from barlake.schemas import LANDING_SCHEMA
-from barlake.sources.files import exists
+from barlake.schemas import LANDING_SCHEMA, QUARANTINE_SCHEMA, STATUS_SCHEMA
+from barlake.sources.standing import Change, StandingTables
+from barlake.sources.tables import read_table
 
-LANDING_COLUMNS = ("id", "ticker", "datetime", "timeframe", "open", "high", "low", "close",
-                   "volume")
+LANDING_TABLES = {
+    "stock_data": LANDING_SCHEMA, "ticker_status": STATUS_SCHEMA, "quarantine": QUARANTINE_SCHEMA,
+    "landed": StructType([StructField("id", LongType()), StructField("seq", LongType())])}
+BY_MONTH = {"stock_data": "trunc(datetime, 'month')"}
 
 
 def month_of(ts):
     return F.trunc(F.to_date(ts), "month")
 
 
-def write_landing(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write landing rows partitioned by month; a large month is split between writer tasks."""
-    (rows.select(*LANDING_COLUMNS).withColumn("month", month_of(F.col("datetime")))
-         .hint("rebalance", "month").write.mode(mode).partitionBy("month").parquet(path))
+def landing_tables(spark: SparkSession, base: str) -> StandingTables:
+    """The landing tables under ``base``; new ones are empty."""
+    return StandingTables(spark, base, LANDING_TABLES, BY_MONTH)
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The landing table with its declared columns, which a new, empty table has too."""
-    return spark.read.schema(StructType([*LANDING_SCHEMA.fields, StructField("month", DateType())])).parquet(path)
+def fill_new(tables: StandingTables, root: str, names: Iterable[str]) -> StandingTables:
+    """Fill those of the named tables that never held anything from the table folder ``root``."""
+    change = tables.change()
+    new = [name for name in names if name not in change.start.parts]
+    for name in new:
+        columns = [F.col(f.name).cast(f.dataType) for f in tables.schemas[name].fields]
+        change.append(name, read_table(tables.spark, root, name).select(*columns))
+    if new:
+        change.publish()
+    return tables
 
 
-def max_id(table: DataFrame) -> int:
+def last_id(change: Change) -> int:
+    """The greatest id ever given to a landed bar: saved with each change, found in the table once."""
+    if "last_id" in change.start.saved:
+        return change.start.saved["last_id"]
+    return max_id(change.read("stock_data"))
+
+
+def max_id(rows: DataFrame) -> int:
     """Largest id in use (0 for an empty table); one aggregate value."""
-    value = table.agg(F.max("id")).first()[0]
-    return int(value or 0)
-
-
-def id_mark(spark: SparkSession, path: str) -> int:
-    """Largest id ever given out: read from the small log beside the table, else from the table once."""
-    if exists(spark, f"{path}._ids"):
-        value = spark.read.schema("mark long").parquet(f"{path}._ids").agg(F.max("mark")).first()[0]
-        if value is not None:
-            return int(value)
-    return max_id(read_landing(spark, path))
-
-
-def record_ids(spark: SparkSession, path: str, mark: int) -> None:
-    """Record that ids up to ``mark`` are taken.  Do so before the rows are written."""
-    spark.createDataFrame([(mark,)], "mark long").write.mode("append").parquet(f"{path}._ids")
-
-
-def compact_day(spark: SparkSession, path: str, day: dt.date, stage: str,
-                open_rule: str = "min") -> None:
-    """Replace ``day``'s minute bars (and any daily bar) of each ticker by one daily bar.
-
-    Only the day's month partition is read (partition pruning) and rewritten;
-    the new contents are staged first because the plan reads the files it replaces.
-    Tickers without minute bars that day keep their rows; new bars get fresh ids.
-    Running it again changes nothing.
-    """
-    table = read_landing(spark, path)
-    base = id_mark(spark, path)
-    month = table.where(F.col("month") == F.lit(day.replace(day=1)))
-    on_day = F.to_date("datetime") == F.lit(day)
-    daily = rollup_daily(minute_bars(month.where(on_day)), open_rule)
-    touched = daily.select(F.col("ticker").alias("_t"))
-    replaced = on_day & F.col("_t").isNotNull()
-    kept = (month.join(touched, norm_ticker(F.col("ticker")) == F.col("_t"), "left")
-                 .where(~replaced | replaced.isNull()).select(*LANDING_COLUMNS))
-    fresh = daily.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"),
-                         *LANDING_COLUMNS[1:])
-    new_month = kept.unionByName(fresh).withColumn("month", month_of(F.col("datetime")))
-    new_month.write.mode("errorifexists").parquet(stage)
-    record_ids(spark, path, max(base, max_id(spark.read.schema(new_month.schema).parquet(stage))))
-    (spark.read.parquet(stage).hint("rebalance", "month").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    return int(rows.agg(F.max("id")).first()[0] or 0)

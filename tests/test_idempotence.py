@@ -5,32 +5,30 @@ from __future__ import annotations
 import datetime as dt
 
 from barlake.operators import warehouse as W
-from barlake.operators.ingest import land_batch
-from barlake.plans.feed import copy_landing_tables, feed
+from barlake.operators.ingest import compact_day, land_batch
+from barlake.plans.feed import feed, open_landing
 from barlake.session import work_dir
-from barlake.sources import landing as store
 from barlake.sources.tables import read_table
 
 
 def test_feed_landing_twice_lands_nothing_new(spark, small):
-    paths = copy_landing_tables(spark, small, "test_landing")
-    first = land_batch(spark, feed(spark, small), paths, "a").count()
-    before = store.read_landing(spark, paths.landing).count()
-    second = land_batch(spark, feed(spark, small), paths, "b").count()
+    tables = open_landing(spark, small, None, "test_landing")
+    first = land_batch(feed(spark, small), tables).count()
+    before = tables.read("stock_data").count()
+    second = land_batch(feed(spark, small), tables).count()
     assert first > 0 and second == 0
-    assert store.read_landing(spark, paths.landing).count() == before
+    assert tables.read("stock_data").count() == before
 
 
-def test_compaction_is_idempotent_and_keeps_volume(spark, small):
-    base = work_dir(spark, "test_compaction")
-    store.write_landing(read_table(spark, small, "stock_data"), f"{base}/t")
+def test_compaction_is_idempotent_and_keeps_ids_unique(spark, small):
+    tables = open_landing(spark, small, None, "test_compaction")
     day = dt.date(2026, 6, 25)
-    store.compact_day(spark, f"{base}/t", day, f"{base}/s1")
-    once = sorted(map(tuple, store.read_landing(spark, f"{base}/t").drop("id").collect()), key=str)
-    store.compact_day(spark, f"{base}/t", day, f"{base}/s2")
-    twice = sorted(map(tuple, store.read_landing(spark, f"{base}/t").drop("id").collect()), key=str)
+    compact_day(tables, day)
+    once = sorted(map(tuple, tables.read("stock_data").drop("id").collect()), key=str)
+    compact_day(tables, day)
+    twice = sorted(map(tuple, tables.read("stock_data").drop("id").collect()), key=str)
     assert once == twice
-    ids = store.read_landing(spark, f"{base}/t").select("id")
+    ids = tables.read("stock_data").select("id")
     assert ids.distinct().count() == ids.count()
 
 

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from barlake.operators import stats, transforms, warehouse
 from barlake.operators.adf import adf
+from barlake.operators.ingest import compact_day
 from barlake.session import work_dir
-from barlake.sources import landing as store
+from barlake.sources.landing import landing_tables, last_id
 
 DAY = dt.datetime(2024, 3, 4, 9, 30)
 BARS = "id long, ticker string, datetime timestamp_ntz, timeframe string, open double, high double, low double, " \
        "close double, volume long"
 
 
+def add(tables, rows):
+    change = tables.change()
+    change.append("stock_data", rows)
+    change.publish()
+
+
 def minute_bars(spark, count: int, first_id: int = 1):
     rows = [(first_id + i, "AAAA", DAY + dt.timedelta(minutes=i), "1m", 1.0, 2.0, 0.5, 1.5, 10) for i in range(count)]
     return spark.createDataFrame(rows, BARS)
@@ -43,24 +50,22 @@ def test_a_star_load_can_be_repeated_after_any_append(spark, monkeypatch, fails_
 
 
 def test_ids_stay_unique_over_compaction(spark):
-    base = work_dir(spark, "ids")
-    table = f"{base}/landing"
-    store.write_landing(minute_bars(spark, 3), table)
-    store.compact_day(spark, table, DAY.date(), f"{base}/stage")
-    taken = store.id_mark(spark, table)
-    store.write_landing(minute_bars(spark, 3, taken + 1), table, mode="append")
-    ids = [r.id for r in store.read_landing(spark, table).collect()]
+    tables = landing_tables(spark, work_dir(spark, "ids"))
+    add(tables, minute_bars(spark, 3))
+    compact_day(tables, DAY.date())
+    add(tables, minute_bars(spark, 3, last_id(tables.change()) + 1))
+    ids = [r.id for r in tables.read("stock_data").collect()]
     assert len(ids) == 4 and len(set(ids)) == 4
 
 
 def test_an_empty_landing_table_can_be_read(spark):
-    path = f"{work_dir(spark, 'empty')}/landing"
-    store.write_landing(minute_bars(spark, 0), path)
-    assert store.read_landing(spark, path).count() == 0 and store.max_id(store.read_landing(spark, path)) == 0
+    tables = landing_tables(spark, work_dir(spark, "empty"))
+    add(tables, minute_bars(spark, 0))
+    assert tables.read("stock_data").count() == 0 and last_id(tables.change()) == 0
 
 
 def test_a_large_month_is_written_by_several_tasks(spark):
-    path = f"{work_dir(spark, 'split')}/landing"
+    tables = landing_tables(spark, work_dir(spark, "split"))
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(size, "20k")
     try:
@@ -68,10 +73,10 @@ def test_a_large_month_is_written_by_several_tasks(spark):
             "id", F.lit("AAAA").alias("ticker"), (F.lit(DAY) + F.make_dt_interval(secs=F.col("id") % 900_000)).alias(
                 "datetime"), F.lit("1m").alias("timeframe"), *[F.rand(3).alias(c) for c in ("open", "high", "low", "close")],
             F.col("id").alias("volume"))
-        store.write_landing(rows, path)
+        add(tables, rows)
     finally:
         spark.conf.unset(size)
-    assert store.read_landing(spark, path).select(F.input_file_name()).distinct().count() > 1
+    assert tables.read("stock_data").select(F.input_file_name()).distinct().count() > 1
 
 
 def test_constant_series_have_no_autocorrelation(spark):

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.operators import quality
-from barlake.operators.revisions import merge_revisions, standing_landing
+from barlake.operators.revisions import merge_revisions
 from barlake.operators.star_sync import standing_star, star_bars, sync_star
-from barlake.plans import series, snowflake, star
+from barlake.operators.ingest import compact_day, land_batch
+from barlake.plans import feed, ingest, series, snowflake, star
 from barlake.session import work_dir
+from barlake.sources.landing import landing_tables
 from barlake.sources.standing import ConflictError, StandingTables
 from tests.oracle import canon
 
@@ -30,7 +32,7 @@ def rows(df):
 
 
 def test_a_change_is_seen_whole_or_not_at_all(spark):
-    landing = standing_landing(spark, work_dir(spark, "standing"))
+    landing = landing_tables(spark, work_dir(spark, "standing"))
     assert landing.read("stock_data").count() == 0
     change = landing.change()
     change.append("stock_data", spark.createDataFrame([bar(1), bar(2, at=DAY + dt.timedelta(days=1))], BARS))
@@ -79,7 +81,7 @@ def test_the_synced_star_equals_a_full_load(spark, odd):
 
 
 def test_revisions_touch_their_months_only(spark):
-    tables = standing_landing(spark, work_dir(spark, "landing"))
+    tables = landing_tables(spark, work_dir(spark, "landing"))
     march = dt.datetime(2024, 3, 1, 9, 30)
     change = tables.change()
     change.append("stock_data", spark.createDataFrame(
@@ -132,3 +134,79 @@ def test_every_ticker_has_two_unit_root_rows(spark):
     found = {(r.ticker, r.series): r.adf_stat for r in series.unit_roots(spark.createDataFrame(bars, BARS)).collect()}
     assert len(found) == 6 and None not in (found["LONG", "close"], found["LONG", "diff"])
     assert found["ONCE", "close"] is None and found["ONCE", "diff"] is None
+
+
+def messages(spark, *bars):
+    """Feed messages made up for the test; a bar without a time is rejected."""
+    value = '{"Ticker":"%s","Datetime":"%s","Open":1.0,"High":2.0,"Low":0.5,"Close":%s,"Volume":10}'
+    return spark.createDataFrame([(o, value % (t, at, close)) for o, t, at, close in bars], "offset long, value string")
+
+
+def test_batches_of_two_feeds_land_in_one_table(spark, monkeypatch):
+    tables = landing_tables(spark, work_dir(spark, "landing"))
+    one = messages(spark, (5, "AAAA", "2024-03-01 09:30:00", 1.5), (6, "AAAA", "2024-03-01 09:31:00", 1.6), (7, "X", "", 1))
+    two = messages(spark, (5, "BBBB", "2024-03-01 09:30:00", 2.5), (9, "AAAA", "2024-03-01 09:30:00", 9.9))
+    with monkeypatch.context() as broken:
+        broken.setattr(StandingTables, "_publish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            land_batch(one, tables)
+    assert all(tables.read(t).count() == 0 for t in tables.schemas)
+    assert [land_batch(b, tables).count() for b in (one, two, one)] == [2, 1, 0]
+    ids = [r.id for r in tables.read("stock_data").collect()]
+    assert len(set(ids)) == 3 and tables.read("quarantine").count() == 2
+    progress = {r.ticker: r.last_processed_time.minute for r in tables.read("ticker_status").collect()}
+    assert progress == {"AAAA": 31, "BBBB": 30}
+
+
+def test_a_published_stream_batch_adds_nothing_when_replayed(spark):
+    tables = landing_tables(spark, work_dir(spark, "landing"))
+    batch = messages(spark, (5, "AAAA", "2024-03-01 09:30:00", 1.5), (7, "X", "", 1))
+    assert [land_batch(batch, tables, 0).count() for _ in range(2)] == [1, 0]
+    assert tables.read("quarantine").count() == 1 and tables.current().number == 1
+
+
+def test_a_reader_keeps_its_month_while_a_day_is_compacted(spark):
+    tables = landing_tables(spark, work_dir(spark, "landing"))
+    minutes = [bar(i, at=DAY + dt.timedelta(hours=9, minutes=i), timeframe="1m") for i in range(1, 4)]
+    change = tables.change()
+    change.append("stock_data", spark.createDataFrame([*minutes, bar(4, "BBBB")], BARS))
+    change.publish()
+    before = tables.read("stock_data")
+    compact_day(tables, DAY.date())
+    assert before.count() == 4
+    found = {(r.ticker, r.datetime, r.volume): r.id for r in tables.read("stock_data").collect()}
+    assert found == {("AAAA", DAY, 30): 5, ("BBBB", DAY, 10): 4}
+    compact_day(tables, DAY.date())
+    assert tables.current().number == 2
+
+
+def test_polls_and_progress_carry_on(spark, small):
+    base = work_dir(spark, "poll")
+    every = spark.read.parquet(f"{small}/stock_data.parquet").count()
+    assert [ingest.incrementing_table_poll(spark, small, base=base).count() for _ in range(2)] == [every, 0]
+    base = work_dir(spark, "progress")
+    first = rows(feed.progress_upsert(spark, small, base))
+    assert first == rows(feed.progress_upsert(spark, small, base)) == rows(landing_tables(spark, base).read("ticker_status"))
+
+
+def test_tables_are_created_once_and_reset_on_request(spark, small):
+    base = work_dir(spark, "tables")
+    counts = lambda **how: {r.table_name: r.n_rows for r in ingest.create_tables(spark, small, base, **how).collect()}
+    first = counts()
+    assert len(first) == 19 and first["stock_data"] > 0 and first["dim_sectors"] == 0
+    tables = ingest.market_tables(spark, base)
+    change = tables.change()
+    change.append("dim_sectors", spark.createDataFrame([("S1", "Energy")], "sector_id string, sector_name string"))
+    change.publish()
+    assert counts() == first | {"dim_sectors": 1}
+    assert counts(reset=True) == first
+
+
+def test_an_ingest_cycle_reports_what_it_landed(spark, small):
+    base = work_dir(spark, "cycle")
+    report = ingest.ingest_cycle(spark, small, base=base).collect()
+    tables = landing_tables(spark, base)
+    assert sum(r.n_landed for r in report) == tables.read("landed").count() > 0
+    assert all(r.n_fetched >= r.n_landed for r in report)
+    assert sum(r.n_landed for r in ingest.ingest_cycle(spark, small, base=base).collect()) <= sum(
+        r.n_landed for r in report)
