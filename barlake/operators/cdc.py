@@ -4,22 +4,24 @@ For each record id the change with the greatest log sequence number wins; a
 change without a log position ranks below every change with one, and ties
 fall back to capture time, then delivery offset (repeated deliveries are
 identical, so this only orders changes that lack a log position).
-The target keeps a state row per id - the after image, the applied ``lsn``
-and a delete flag - so an older change arriving later never overrides a newer
-one, and a delete blocks older updates.  State is partitioned by a hash
-bucket of the id; a merge rewrites only the buckets its batch touches.
+The target is a log: a batch only adds its own changes, each with the after
+image, its ``lsn`` and a delete flag.  Readers take the latest change of each
+id, so an older change arriving later never overrides a newer one, and a delete
+blocks older updates.  Compaction, at any time, drops what newer changes replaced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.calendar import epoch_ms_to_wallclock
-from barlake.sources.files import exists
+from barlake.sources.standing import StandingTables
 
 ROW = ["id", "ticker", "datetime", "open", "high", "low", "close", "volume"]
-BUCKETS = 64
+STATE = ("id bigint, lsn struct<has_lsn: boolean, lsn: bigint, ts_ms: bigint, event_offset: bigint>, deleted boolean, "
+         "ticker string, datetime timestamp_ntz, open double, high double, low double, close double, volume bigint")
 
 
 def change_order():
@@ -43,37 +45,38 @@ def latest_changes(events: DataFrame) -> DataFrame:
         a["close"].alias("close"), a["volume"].alias("volume"))
 
 
-def bucket_of(id_col) -> F.Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)).cast("int")
+def change_tables(spark: SparkSession, base: str) -> StandingTables:
+    """The change log under ``base``."""
+    return StandingTables(spark, base, {"changes": StructType.fromDDL(STATE)})
 
 
-def current_rows(state: DataFrame) -> DataFrame:
-    """The visible table: latest state of every id that is not deleted."""
-    return state.where(~F.col("deleted")).select(*ROW)
+def append_changes(changes: DataFrame, tables: StandingTables, batch: int | None = None) -> None:
+    """Add one batch of latest changes to the log; nothing that is stored gets read or rewritten.
 
+    Batches of a stream are numbered: one that was published before adds nothing.
+    """
+    change = tables.change()
+    if batch is None or batch > change.start.saved.get("batch", -1):
+        change.append("changes", changes)
+        change.publish(**({} if batch is None else {"batch": batch}))
 
-def merge_changes(spark: SparkSession, changes: DataFrame, state_path: str, stage: str) -> None:
-    """Merge one batch of latest changes into the state: a higher-ranking change wins, ties keep
-    what is stored.
 
-    Rerunning the same batch changes nothing.  Only buckets present in the
-    batch are read and rewritten (dynamic partition overwrite, staged first).
-    """
-    batch = changes.withColumn("bucket", bucket_of(F.col("id")))
-    if not exists(spark, state_path):
-        batch.repartition("bucket").write.partitionBy("bucket").parquet(state_path)
-        return
-    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-    old = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
-    cols = ["lsn", "deleted"] + ROW[1:]
-    new = batch.select("id", "bucket", *[F.col(c).alias(f"n_{c}") for c in cols])
-    both = old.join(new, ["id", "bucket"], "full_outer")
-    take_new = F.col("lsn").isNull() | (F.col("n_lsn") > F.col("lsn"))
-    merged = both.select("id", "bucket", *[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c)
-                                           for c in cols])
-    merged.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).repartition("bucket").write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
+def resolved(log: DataFrame) -> DataFrame:
+    """The highest-ranking change of every id; among equals any, since they are the same."""
+    values = F.struct(*[c for c in log.columns if c != "id"])
+    return log.groupBy("id").agg(F.max_by(values, "lsn").alias("c")).select("id", "c.*")
+
+
+def compact_changes(tables: StandingTables) -> None:
+    """Rewrite the log with one change for each id, deletes included, since older updates may still arrive."""
+    change = tables.change()
+    change.replace("changes", resolved(change.read("changes")))
+    change.publish()
+
+
+def current_rows(log: DataFrame) -> DataFrame:
+    """The visible table: the latest change of every id, unless it is a delete."""
+    return resolved(log).where(~F.col("deleted")).select(*ROW)
 
 
 def version_history(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -32,16 +32,47 @@ def write_range_partitions(df: DataFrame, ts: str, ranges, path: str, rejects: s
     labelled.where(F.col(part).isNull()).drop(part).write.mode("errorifexists").parquet(rejects)
 
 
-def clustered_write(df: DataFrame, path: str, cluster_by: list[str], bloom: Sequence[str] = (),
-                    files: int | None = None) -> None:
-    """Rewrite ``df`` range-partitioned and sorted on ``cluster_by``, with Parquet bloom filters.
+def _ranges(df: DataFrame, columns: Sequence[str], bits: int) -> tuple[DataFrame, list[Column]]:
+    """``df`` and, for each column, the number of the equally filled range that its value lies in.
 
-    Each file then covers a narrow range of the leading columns, so min/max
-    statistics (row groups and files) let selective filters skip most data.
+    Cut points of numbers and times come from approximate quantiles.  Text has
+    none: there the rows of each value are counted and summed in order, which
+    suits columns with few different values, such as keys of a dimension.
     """
-    parts = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    writer = (df.repartitionByRange(parts, *cluster_by).sortWithinPartitions(*cluster_by).write
-                .mode("errorifexists"))
+    kinds = {c: df.schema[c].dataType.typeName() for c in columns}
+    number = {c: F.col(c).cast("timestamp").cast("double") if k.startswith("timestamp") else F.col(c).cast("double")
+              for c, k in kinds.items() if k != "string"}
+    steps = [i / 2**bits for i in range(1, 2**bits)]
+    cuts = df.select(*[v.alias(c) for c, v in number.items()]).approxQuantile(list(number), steps, 2.0 ** -(bits + 3))
+    passed = lambda v, at: F.size(F.filter(F.array(*map(F.lit, sorted(set(at)))), lambda cut: cut <= v))
+    numbers = {c: passed(v, at) if at else F.lit(0) for (c, v), at in zip(number.items(), cuts)}
+    for c in [c for c in columns if c not in number]:
+        counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_value")).count()
+        before = F.sum("count").over(Window.orderBy("_value")) - F.col("count")
+        share = before / F.sum("count").over(Window.partitionBy())
+        places = counts.select("_value", F.floor(share * 2**bits).cast("int").alias(f"_range_{c}"))
+        df = df.join(places, F.col(c) == F.col("_value"), "left").drop("_value")
+        numbers[c] = F.col(f"_range_{c}")
+    return df, [F.greatest(F.coalesce(numbers[c], F.lit(0)), F.lit(0)) for c in columns]
+
+
+def clustered_write(df: DataFrame, path: str, cluster_by: Sequence[str], bloom: Sequence[str] = (),
+                    rows_per_file: int = 1_000_000, least_files: int = 1, bits: int = 5) -> None:
+    """Rewrite ``df`` so that a filter on any one of the columns can skip most files.
+
+    Rows are sorted along a curve through the ranges of all columns at once: the
+    bits of their range numbers take turns in the sort key.  So each file
+    covers a narrow range of every column, which its statistics tell.
+    """
+    files = max(least_files, -(-df.count() // rows_per_file))
+    placed, ranges = _ranges(df, cluster_by, bits)
+    curve = F.lit(0)
+    for bit in range(bits):
+        for i, at in enumerate(ranges):
+            curve = curve + F.shiftleft(F.shiftright(at, bit).bitwiseAND(1), bit * len(ranges) + len(ranges) - 1 - i)
+    placed = placed.withColumn("_curve", curve).repartitionByRange(files, "_curve").sortWithinPartitions(
+        "_curve", *cluster_by)
+    writer = placed.select(df.columns).write.mode("errorifexists")
     for c in bloom:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)

@@ -9,12 +9,11 @@ from barlake.session import work_dir
 from barlake.sources.tables import read_table
 
 
-def cdc_table_apply(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of the captured table after merging all change events into a target table."""
-    base = work_dir(spark, "cdc_apply")
-    changes = C.latest_changes(read_table(spark, root, "change_events"))
-    C.merge_changes(spark, changes, f"{base}/state", f"{base}/stage")
-    return C.current_rows(spark.read.parquet(f"{base}/state"))
+def cdc_table_apply(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Current state of the captured table after adding all change events to the log under ``base``."""
+    tables = C.change_tables(spark, base or work_dir(spark, "cdc_apply"))
+    C.append_changes(C.latest_changes(read_table(spark, root, "change_events")), tables)
+    return C.current_rows(tables.read("changes"))
 
 
 CDC_TABLE_APPLY_SQL = """

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import weekdays_between
+from barlake.functions.text import norm_ticker
 from barlake.functions.text import parse_volume as parse_volume_text
 from barlake.operators import metrics as M
 from barlake.operators import models as ML
+from barlake.operators.bars import daily_series
 from barlake.operators.features import chronological_split
 from barlake.operators.positions import POS, lookback, with_positions
 from barlake.operators.series import day_grid, fill_forward_back
+from barlake.plans.sql import DAILY_SERIES
 from barlake.session import work_dir
 from barlake.sources.quotes import QUOTE_COLUMNS, parse_quotes
 from barlake.sources.tables import read_table
@@ -216,3 +219,47 @@ def forest_forecast_next_year(spark: SparkSession, root: str, forecast_year: int
     preds = ML.union_all(ML.per_key(tickers_of(grid), fit))
     preds.write.partitionBy("ticker").parquet(f"{base}/forecast")
     return spark.read.parquet(f"{base}/forecast").select("ticker", "date", "predicted_price")
+
+
+def quote_bar_reconciliation(spark: SparkSession, root: str, tolerance: float = 0.015) -> DataFrame:
+    """Quote sheets against landed daily bars, per ticker and date: what is missing, unclear or different."""
+    bars = daily_series(read_table(spark, root, "stock_data"))
+    return reconcile(parse_quotes(read_table(spark, root, "quote_sheets")), bars, tolerance)
+
+
+def reconcile(quotes: DataFrame, bars: DataFrame, tolerance: float) -> DataFrame:
+    """``ticker, date, quote_price, bar_close, status`` for every date with a quote or a bar.
+
+    Only tickers with quotes are compared, from their first to their last quote.
+    A date's price is clear if its quotes agree on one.  ``status`` is the first
+    that applies: ``no_bar``, ``no_quote``, ``unclear`` where a price is
+    missing, ``match`` within the ``tolerance``, else ``differs``.
+    """
+    quoted = quotes.where(F.col("date").isNotNull()).groupBy(norm_ticker(F.col("ticker")).alias("ticker"), "date").agg(
+        F.min("price").alias("low"), F.max("price").alias("high"))
+    quoted = quoted.where(F.col("ticker").isNotNull()).select(
+        "ticker", "date", F.when(F.col("low") == F.col("high"), F.col("low")).alias("quote_price"),
+        F.lit(True).alias("quoted"))
+    spans = quoted.groupBy("ticker").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    landed = bars.groupBy("ticker", F.to_date("datetime").alias("date")).agg(
+        F.max_by("close", "datetime").alias("bar_close"), F.lit(True).alias("landed"))
+    landed = landed.join(spans, "ticker").where(F.col("date").between(F.col("first"), F.col("last")))
+    apart = F.abs(F.col("quote_price") - F.col("bar_close"))
+    status = (F.when(F.col("landed").isNull(), "no_bar").when(F.col("quoted").isNull(), "no_quote")
+               .when(apart.isNull(), "unclear").when(apart < tolerance, "match").otherwise("differs"))
+    return quoted.join(landed, ["ticker", "date"], "full_outer").select(
+        "ticker", "date", "quote_price", "bar_close", status.alias("status"))
+
+
+QUOTE_BAR_RECONCILIATION_SQL = PARSED_QUOTES + ",\n" + DAILY_SERIES.strip() + """,
+quoted AS (SELECT upper(trim(ticker)) AS ticker, date, CASE WHEN min(price) = max(price) THEN min(price) END AS quote_price
+           FROM q WHERE date IS NOT NULL GROUP BY 1, 2),
+landed AS (SELECT ticker, CAST(datetime AS DATE) AS date, close AS bar_close FROM daily
+           QUALIFY row_number() OVER (PARTITION BY ticker, CAST(datetime AS DATE) ORDER BY datetime DESC) = 1),
+spans AS (SELECT ticker, min(date) AS first, max(date) AS last FROM quoted GROUP BY 1),
+inside AS (SELECT landed.* FROM landed JOIN spans USING (ticker) WHERE date BETWEEN first AND last)
+SELECT coalesce(q.ticker, b.ticker) AS ticker, coalesce(q.date, b.date) AS date, quote_price, bar_close,
+  CASE WHEN b.ticker IS NULL THEN 'no_bar' WHEN q.ticker IS NULL THEN 'no_quote'
+       WHEN quote_price IS NULL OR bar_close IS NULL THEN 'unclear'
+       WHEN abs(quote_price - bar_close) < 0.015 THEN 'match' ELSE 'differs' END AS status
+FROM quoted q FULL OUTER JOIN inside b ON q.ticker = b.ticker AND q.date = b.date"""

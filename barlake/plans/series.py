@@ -18,6 +18,8 @@ from barlake.operators.series import interpolate_linear
 from barlake.operators.series import seasonal_decompose as decompose_op
 from barlake.operators.series import with_lag, with_moving_averages
 from barlake.plans.sql import DAILY_SERIES
+from barlake.session import work_dir
+from barlake.sources import jdbc
 from barlake.sources.tables import read_table
 
 VALUES = ["open", "high", "low", "close", "volume"]
@@ -276,3 +278,33 @@ p AS (SELECT ticker, pos % 30 AS phase, avg(close - trend) AS pm FROM k WHERE tr
 s AS (SELECT ticker, phase, pm - avg(pm) OVER (PARTITION BY ticker) AS seasonal FROM p)
 SELECT k.ticker, k.date, k.close AS observed, k.trend, s.seasonal, k.close - k.trend - s.seasonal AS resid
 FROM k LEFT JOIN s ON s.ticker = k.ticker AND s.phase = k.pos % 30"""
+
+
+def latest_bars(bars: DataFrame) -> DataFrame:
+    """Each ticker's latest daily bar with its moving averages and the close before it."""
+    rows = with_lag(with_moving_averages(bars, "close", (30, 90)), "close", "prev_close")
+    last = F.max_by(F.struct("datetime", "close", "prev_close", "ma30", "ma90"), "datetime")
+    return rows.groupBy("ticker").agg(last.alias("last")).select("ticker", "last.*")
+
+
+def market_snapshot_publish(spark: SparkSession, root: str, url: str | None = None, table: str = "MARKET_SNAPSHOT",
+                            driver: str = jdbc.DERBY_DRIVER) -> DataFrame:
+    """Publish each ticker's latest daily bar to a database table, replacing rows by ticker; read it back.
+
+    The snapshot is published twice, as by two runs, and still has one row per
+    ticker.  ``url`` is any JDBC address; by default a database of this session.
+    """
+    url = url or jdbc.derby_url(f"{work_dir(spark, 'snapshot')}/db")
+    path = work_dir(spark, "latest_bars")
+    latest_bars(daily(spark, root)).write.parquet(path)
+    for _ in range(2):
+        jdbc.replace_by_key(spark.read.parquet(path), url, table, "ticker", driver=driver)
+    return jdbc.read_all(spark, url, table, driver)
+
+
+MARKET_SNAPSHOT_PUBLISH_SQL = "WITH " + DAILY_SERIES + """
+SELECT ticker, datetime, close, lag(close) OVER w AS prev_close,
+  avg(close) OVER (PARTITION BY ticker ORDER BY datetime ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30,
+  avg(close) OVER (PARTITION BY ticker ORDER BY datetime ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS ma90
+FROM daily WINDOW w AS (PARTITION BY ticker ORDER BY datetime)
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY datetime DESC) = 1"""

@@ -318,10 +318,10 @@ FROM fact_stock_market GROUP BY 1"""
 
 
 def clustered_write(spark: SparkSession, root: str) -> DataFrame:
-    """The trade fact rewritten clustered by stock and time, sorted, with bloom filters; read back."""
+    """The trade fact laid out for filters on stock, time, price or volume; read back."""
     path = work_dir(spark, "fact_clustered")
-    L.clustered_write(read_table(spark, root, FACT), path, ["stock_id", "transaction_time"],
-                      bloom=["stock_id"])
+    L.clustered_write(read_table(spark, root, FACT), path, ["stock_id", "transaction_time", "price", "volume"],
+                      bloom=["stock_id"], least_files=256)
     return spark.read.parquet(path)
 
 

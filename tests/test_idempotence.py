@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from barlake.operators import cdc as C
 from barlake.operators import warehouse as W
 from barlake.operators.ingest import compact_day, land_batch
 from barlake.plans.feed import feed, open_landing
@@ -42,14 +43,22 @@ def test_star_load_twice_changes_nothing(spark, small):
     assert spark.read.parquet(paths.dim_price).count() == spark.read.parquet(paths.fact_stock).count()
 
 
-def test_change_merge_twice_changes_nothing(spark, odd):
-    from barlake.operators import cdc as C
-    base = work_dir(spark, "test_cdc")
-    changes = C.latest_changes(read_table(spark, odd, "change_events"))
-    C.merge_changes(spark, changes, f"{base}/state", f"{base}/s1")
-    once = sorted(C.current_rows(spark.read.parquet(f"{base}/state")).collect())
-    C.merge_changes(spark, changes, f"{base}/state", f"{base}/s2")
-    assert once == sorted(C.current_rows(spark.read.parquet(f"{base}/state")).collect())
+def test_changes_apply_in_log_order_whenever_they_arrive(spark, odd):
+    events = read_table(spark, odd, "change_events")
+    log = C.change_tables(spark, work_dir(spark, "test_cdc"))
+    C.append_changes(C.latest_changes(events), log)
+    once = sorted(C.current_rows(log.read("changes")).collect())
+    size = log.read("changes").count()
+    late = C.latest_changes(events.where("source.lsn % 2 = 0"))  # partly older than what is stored
+    C.append_changes(late, log)
+    assert log.read("changes").count() == size + late.count()
+    assert once == sorted(C.current_rows(log.read("changes")).collect())
+    C.compact_changes(log)
+    assert log.read("changes").count() == size
+    C.append_changes(late, log, 4)
+    C.append_changes(late, log, 4)
+    assert log.read("changes").count() == size + late.count()
+    assert once == sorted(C.current_rows(log.read("changes")).collect())
 
 
 def test_date_dimension_per_timeframe_keeps_own_timeframes(spark):
