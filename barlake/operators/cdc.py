@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barlake.functions.calendar import epoch_ms_to_wallclock
 from barlake.sources.standing import StandingTables
@@ -47,7 +46,7 @@ def latest_changes(events: DataFrame) -> DataFrame:
 
 def change_tables(spark: SparkSession, base: str) -> StandingTables:
     """The change log under ``base``."""
-    return StandingTables(spark, base, {"changes": StructType.fromDDL(STATE)})
+    return StandingTables(spark, base, {"changes": STATE})
 
 
 def append_changes(changes: DataFrame, tables: StandingTables, batch: int | None = None) -> None:

@@ -8,6 +8,7 @@ setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -65,3 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder for one run of a job."""
     return f"{checkpoint_root(spark)}/barlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder in which all jobs over the tables in ``root`` keep ``name``, run after run."""
+    return f"{checkpoint_root(spark)}/barlake/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"

@@ -38,16 +38,17 @@ class Entry:
 
 
 class StandingTables:
-    """The tables under ``base``, with their declared ``schemas``.
+    """The tables under ``base``, with their declared ``schemas`` (types or DDL).
 
     ``slices`` gives the tables that are kept in slices, each with the SQL
     expression that names a row's slice.  Tables exist from the start and are
     empty until a change fills them.
     """
 
-    def __init__(self, spark: SparkSession, base: str, schemas: dict[str, StructType],
+    def __init__(self, spark: SparkSession, base: str, schemas: dict[str, StructType | str],
                  slices: dict[str, str] | None = None):
-        self.spark, self.base, self.schemas, self.slices = spark, base.rstrip("/"), schemas, slices or {}
+        self.spark, self.base, self.slices = spark, base.rstrip("/"), slices or {}
+        self.schemas = {t: StructType.fromDDL(s) if isinstance(s, str) else s for t, s in schemas.items()}
 
     def current(self) -> Entry:
         """The newest published entry."""
