@@ -2,7 +2,8 @@
 
 The share is the same for every document, so sketches of documents of very
 different length can be merged and tell how much of one is contained in the
-other.  A shingle is a run of 12 UTF-8 bytes.
+other.  Short documents keep more, since few of their hashes lie that low.  A
+shingle is a run of 12 UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from barlake.llm.shingles import mix
 
 SHINGLE = 12
 SHARE = 16
-_LIMIT = np.uint32(2**32 // SHARE)
+#: Hashes that a sketch keeps at least, if the text has as many.
+LEAST = 128
+_LIMIT = 2**32 // SHARE
 
 
 def sketch(text: str | None) -> np.ndarray:
-    """Sorted 32-bit hashes of the text's shingles that lie in the lowest 1/16 of the range.
+    """Sorted 32-bit hashes of the text's shingles that lie in the lowest 1/16 of the range, or its smallest 128.
 
-    The smallest hash is kept in any case, so only an empty text has an empty
-    sketch.  A text under 12 bytes is one shingle.
+    Only an empty text has an empty sketch.  A text under 12 bytes is one shingle.
     """
     content = (text or "").encode("utf-8", "surrogatepass")
     if not content:
@@ -36,24 +38,43 @@ def sketch(text: str | None) -> np.ndarray:
     eights = fours[:-4] | fours[4:] << np.uint64(32)
     hashes = (mix(eights[:-4] * np.uint64(0x9E3779B97F4A7C15) ^ fours[8:]) >> np.uint64(32)).astype(np.uint32)
     low = np.unique(hashes[hashes < _LIMIT])
-    return low if len(low) else hashes.min(keepdims=True)
+    return low if len(low) >= LEAST else _kept(np.unique(hashes))
+
+
+def _kept(hashes: np.ndarray) -> np.ndarray:
+    return hashes[: max(LEAST, int(np.searchsorted(hashes, _LIMIT)))]
+
+
+def _comparable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of two sketches below the point up to which both hold every hash of their text."""
+    known = lambda s: 2**32 if len(s) < LEAST else max(_LIMIT, int(s[-1]) + 1)
+    end = min(known(a), known(b))
+    return a[: np.searchsorted(a, end)], b[: np.searchsorted(b, end)]
 
 
 def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sketch of two documents taken together."""
-    both = np.union1d(a, b)
-    return both[(both < _LIMIT) | (np.arange(len(both)) == 0)]
+    return _kept(np.union1d(a, b))
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of ``a``'s shingles that ``b`` has; an empty document is contained in any."""
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
+    """Estimated share of ``a``'s shingles that ``b`` has; an empty document is contained in any.
+
+    0 where a short document has no hash as low as all that are known of a long one.
+    """
+    if not len(a):
+        return 1.0
+    a, b = _comparable(a, b)
+    return len(np.intersect1d(a, b, assume_unique=True)) / max(1, len(a))
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated shared part of all shingles of two documents, from 0 to 1; two empty ones are alike."""
+    if not len(a) + len(b):
+        return 1.0
+    a, b = _comparable(a, b)
     shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared / (len(a) + len(b) - shared) if len(a) + len(b) else 1.0
+    return shared / max(1, len(a) + len(b) - shared)
 
 
 def written(hashes: np.ndarray) -> str:

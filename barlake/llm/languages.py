@@ -83,7 +83,8 @@ def identify_languages(pages: DataFrame, model: TextModel, page_id: str = "page_
 
     ``language`` has the highest posterior; ``probability`` is its value.
     ``text_language`` is the best by text alone.  Null and empty pages are
-    judged by their host, a null or unreadable address by the whole table.
+    judged by their host, a null or unreadable address by the whole table.  A
+    model without languages leaves the declared one.
     Repeated rows count each; other columns are ignored.
     """
     sent = pages.sparkSession.sparkContext.broadcast(model)
@@ -112,31 +113,39 @@ def identify_languages(pages: DataFrame, model: TextModel, page_id: str = "page_
         "host": F.when(host != "", host), "suffix": F.when(host != "", F.substring_index(host, ".", -1)),
         "likelihood": F.zip_with("evidence", says, lambda a, b: a + b)}).drop("url"), "page-evidence")
 
-    # What pages of each host look like by text and markup: sums of posteriors with equal priors.
-    chances = _posterior(F.col("likelihood"))
-    sums = [F.sum(F.get("chances", F.lit(i))).alias(f"p{i}") for i in range(len(names))]
-    seen = lambda keys: rows.withColumn("chances", chances).groupBy(*keys).agg(F.count("*").alias("n"), *sums)
-    hosts = seen(["suffix", "host"])
-    total = lambda keys: hosts.groupBy(*keys).agg(F.sum("n").alias("n"), *[
-        F.sum(f"p{i}").alias(f"p{i}") for i in range(len(names))])
-    smooth = lambda own, above: F.array(*[(own[f"p{i}"] + SMOOTHING * above[i]) / (own["n"] + SMOOTHING)
-                                          for i in range(len(names))])
-    suffixes = total(["suffix"])
+    # What pages look like by text and markup, in the whole table, under each suffix and on each host:
+    # sums of posteriors with equal priors.
+    places = range(len(names))
+    added = lambda column: F.array(*[F.sum(F.get(column, F.lit(i))) for i in places]).cast("array<double>")
+    rows = rows.withColumn("own", _posterior(F.col("likelihood")))
+    hosts = rows.groupBy("suffix", "host").agg(F.count("*").alias("host_n"), added("own").alias("host_sums"))
+    suffixes = hosts.groupBy(F.col("suffix").alias("of")).agg(
+        F.sum("host_n").alias("suffix_n"), added("host_sums").alias("suffix_sums"))
     whole = Window.partitionBy()  # one row per suffix
-    overall = [(F.sum(f"p{i}").over(whole) + SMOOTHING / len(names)) / (F.sum("n").over(whole) + SMOOTHING)
-               for i in range(len(names))]
-    suffixes = suffixes.select(F.col("suffix").alias("of"), smooth(suffixes, overall).alias("above"))
-    priors = hosts.join(suffixes, hosts["suffix"].eqNullSafe(F.col("of")))
-    above = [F.get("above", F.lit(i)) for i in range(len(names))]
-    priors = priors.select(F.col("host").alias("at"), smooth(priors, above).alias("prior"))
-    fused = _posterior(F.zip_with("likelihood", "prior", lambda a, p: a + F.log(p)))
+    suffixes = suffixes.withColumns({"all_n": F.sum("suffix_n").over(whole), "all_sums": F.array(*[
+        F.sum(F.get("suffix_sums", F.lit(i))).over(whole) for i in places]).cast("array<double>")})
+    priors = hosts.withColumnRenamed("host", "at").join(suffixes, F.col("suffix").eqNullSafe(F.col("of"))).drop(
+        "suffix", "of")
+    # Each level leans on the one above it, and none counts the page itself.
+    prior = F.array_repeat(F.lit(1.0 / max(1, len(names))), len(names))
+    for level in ("all", "suffix", "host"):
+        others = F.zip_with(f"{level}_sums", "own", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+        prior = _leaning(others, prior, F.col(f"{level}_n"))
     best = lambda values: F.get(known, (F.array_position(values, F.array_max(values)) - 1).cast("int"))
-    return rows.join(priors, rows["host"].eqNullSafe(F.col("at"))).withColumn("posterior", fused).select(
-        "page_id", best(F.col("posterior")).alias("language"), F.array_max("posterior").alias("probability"),
+    judged = rows.join(priors, rows["host"].eqNullSafe(F.col("at"))).withColumn("prior", prior).withColumn(
+        "posterior", _posterior(F.zip_with("likelihood", "prior", lambda a, p: a + F.log(p))))
+    return judged.select(
+        "page_id", F.coalesce(best(F.col("posterior")), F.col("declared")).alias("language"),
+        F.array_max("posterior").alias("probability"),
         F.when(F.exists("evidence", lambda x: x != 0), best(F.col("evidence"))).alias("text_language"),
         F.col("declared").alias("declared_language"), "host")
 
 
+def _leaning(seen: Column, above: Column, n: Column) -> Column:
+    """Shares among ``n - 1`` other pages, smoothed towards the level above."""
+    return F.zip_with(seen, above, lambda s, a: (s + SMOOTHING * a) / (n - 1 + SMOOTHING))
+
+
 def _posterior(scores: Column) -> Column:
     """Log scores as chances that add up to one."""
     top = F.array_max(scores)
