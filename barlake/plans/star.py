@@ -55,7 +55,8 @@ WIDE_STAR_LOAD_SQL = STAR_REPLAY_LOAD_SQL
 def gated_star_load(spark: SparkSession, root: str) -> DataFrame:
     """Load only bars later than their ticker's last accepted bar (in id order); drops go aside."""
     base = work_dir(spark, "gated_star")
-    bars = monotonic_gate(replay(spark, root), order="id")
+    monotonic_gate(replay(spark, root), order="id").write.parquet(f"{base}/gated")
+    bars = spark.read.parquet(f"{base}/gated")
     bars.where(~F.col("accepted")).select("id", *BAR).write.parquet(f"{base}/dropped")
     paths = W.StarPaths.under(base)
     W.load_star(spark, bars.where(F.col("accepted")).drop("accepted"), paths)
