@@ -79,6 +79,68 @@ def rollup_daily(minutes: DataFrame, open_rule: str = "min", ts: str = "datetime
                            "open", "high", "low", "close", "volume"))
 
 
+#: Length of each rolled-up interval in minutes, and the minute of the hour at which intervals start.  Hours
+#: start at half past, because the session opens at 09:30.
+INTERVALS = {"5m": (5, 0), "15m": (15, 0), "1h": (60, 30)}
+
+
+def interval_start(ts: Column, minutes: int, offset: int = 0) -> Column:
+    """Start of the interval of ``minutes`` that holds a wall-clock time; intervals start ``offset`` past the hour."""
+    into = F.pmod(F.minute(ts) - offset, F.lit(minutes))
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), into, F.extract(F.lit("SECOND"), ts))
+
+
+def rollup_intervals(minutes: DataFrame, intervals: dict[str, tuple[int, int]] = INTERVALS) -> DataFrame:
+    """One bar per ticker, interval length and interval that holds a minute bar; nothing is filled.
+
+    Open and close are those of the earliest and latest bar, null if they are
+    null there.  All lengths are rolled up in one pass.
+    """
+    starts = F.array(*[F.struct(F.lit(name).alias("timeframe"), interval_start(F.col("datetime"), *span).alias("start"))
+                       for name, span in intervals.items()])
+    dealt = minutes.select("ticker", "datetime", *VALUE_COLUMNS, F.inline(starts))
+    return dealt.groupBy("ticker", "start", "timeframe").agg(
+        F.min_by("open", "datetime").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "datetime").alias("close"), F.sum("volume").alias("volume")).withColumnRenamed("start", "datetime")
+
+
+def rollup_sessions(minutes: DataFrame, opens: int = 9 * 60 + 30, closes: int = 16 * 60) -> DataFrame:
+    """One bar per ticker, day and session: 'regular' between two minutes of the day, 'outside' before and after."""
+    minute = F.hour("datetime") * 60 + F.minute("datetime")
+    session = F.when((minute >= opens) & (minute < closes), "regular").otherwise("outside")
+    return minutes.groupBy("ticker", F.to_date("datetime").alias("day"), session.alias("session")).agg(
+        F.count(F.lit(1)).alias("n_bars"), F.min("open").alias("open"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.max_by("close", "datetime").alias("close"), F.sum("volume").alias("volume"))
+
+
+def with_faults(landing: DataFrame) -> DataFrame:
+    """Landing rows with ``reasons``: what makes a row no usable bar, or contradicts itself; empty for sound rows.
+
+    NaN becomes null, and a missing price or volume is no fault.
+    """
+    prices = VALUE_COLUMNS[:4]
+    rows = landing.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in prices})
+    c = F.col
+    faults = {
+        "no ticker": c("ticker").isNull() | (norm_ticker(c("ticker")) == ""),
+        "no time": c("datetime").isNull(),
+        "high below low": c("high") < c("low"),
+        "open outside range": (c("open") < c("low")) | (c("open") > c("high")),
+        "close outside range": (c("close") < c("low")) | (c("close") > c("high")),
+        "negative price": F.array_min(F.array(*prices)) < 0,
+        "negative volume": c("volume") < 0,
+    }
+    found = F.array(*[F.when(fault, F.lit(name)) for name, fault in faults.items()])
+    return rows.withColumn("reasons", F.array_compact(found))
+
+
+def trusted(sound: DataFrame) -> DataFrame:
+    """The first landed of the sound rows of each ticker, time and timeframe, where no timeframe counts as its usual one."""
+    usual = F.when(is_midnight(F.col("datetime")), "1d").otherwise("1m")
+    rows = sound.withColumns({"ticker": norm_ticker(F.col("ticker")), "timeframe": F.coalesce("timeframe", usual)})
+    return first_by(rows.select("id", *BAR_COLUMNS), ["ticker", "datetime", "timeframe"], "id").select("id", *BAR_COLUMNS)
+
+
 def key_versions(landing: DataFrame) -> DataFrame:
     """Natural keys (ticker, datetime) held by two or more rows, with the number of distinct versions."""
     bars = keyed_bars(landing)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import is_weekend, prev_business_day, target_day
 from barlake.functions.text import norm_ticker
-from barlake.operators.bars import daily_series, key_versions, minute_bars, rollup_daily
+from barlake.operators.bars import (daily_series, key_versions, minute_bars, rollup_daily, rollup_intervals,
+                                    rollup_sessions, trusted, with_faults)
 from barlake.operators.ingest import compact_day
 from barlake.operators.positions import POS, with_positions
 from barlake.operators.series import box_stats as box_stats_op
 from barlake.operators.series import box_stats_approx as box_stats_approx_op
 from barlake.plans.sql import DAILY_SERIES, MINUTE_BARS
 from barlake.session import work_dir
+from barlake.schemas import LANDING_SCHEMA, UNSOUND_SCHEMA
 from barlake.sources.landing import fill_new, landing_tables
+from barlake.sources.standing import StandingTables
 from barlake.sources.tables import read_table
 
 LANDING = ["id", "ticker", "datetime", "timeframe", "open", "high", "low", "close", "volume"]
@@ -285,3 +288,73 @@ SELECT ticker, datetime,
        CASE WHEN NOT present AND pc IS NOT NULL THEN CAST(0 AS BIGINT) ELSE volume END AS volume,
        NOT present AND pc IS NOT NULL AS filled
 FROM p"""
+
+
+def interval_bars(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """5-minute, 15-minute and hourly bars from the landed minute bars.
+
+    They are merged by ticker, time and timeframe into the table under
+    ``base``, so a later run corrects intervals that have gained bars.
+    """
+    schema = "ticker string, datetime timestamp_ntz, timeframe string, open double, high double, low double, " \
+             "close double, volume long"
+    tables = StandingTables(spark, base or work_dir(spark, "interval_bars"), {"interval_bars": schema},
+                            {"interval_bars": "trunc(datetime, 'month')"})
+    change = tables.change()
+    change.merge("interval_bars", rollup_intervals(minute_bars(landing(spark, root))), ["ticker", "datetime", "timeframe"])
+    change.publish()
+    return tables.read("interval_bars")
+
+
+INTERVAL_BARS_SQL = "WITH " + MINUTE_BARS + """,
+dealt AS (
+  SELECT *, '5m' AS tf, time_bucket(INTERVAL 5 MINUTE, datetime) AS start FROM minutes
+  UNION ALL SELECT *, '15m', time_bucket(INTERVAL 15 MINUTE, datetime) FROM minutes
+  UNION ALL SELECT *, '1h', time_bucket(INTERVAL 60 MINUTE, datetime, INTERVAL 30 MINUTE) FROM minutes)
+SELECT ticker, start AS datetime, tf AS timeframe, arg_min_null(open, datetime) AS open, max(high) AS high,
+       min(low) AS low, arg_max_null(close, datetime) AS close, CAST(sum(volume) AS BIGINT) AS volume
+FROM dealt GROUP BY 1, 2, 3"""
+
+
+def session_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker and day, one bar of the regular session and one of the minutes before and after it."""
+    return rollup_sessions(minute_bars(read_table(spark, root, "extended_bars")))
+
+
+SESSION_ROLLUP_SQL = "WITH " + MINUTE_BARS.replace("FROM stock_data", "FROM extended_bars") + """
+SELECT ticker, CAST(datetime AS DATE) AS day,
+       CASE WHEN CAST(datetime AS TIME) >= TIME '09:30:00' AND CAST(datetime AS TIME) < TIME '16:00:00'
+            THEN 'regular' ELSE 'outside' END AS session,
+       count(*) AS n_bars, min(open) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, datetime) AS close, CAST(sum(volume) AS BIGINT) AS volume
+FROM minutes GROUP BY 1, 2, 3"""
+
+
+def trusted_bars(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """One sound bar per ticker, time and timeframe; rows that contradict themselves are set aside with every reason.
+
+    Both tables under ``base``, ``trusted_bars`` and ``unsound_bars``, change together.
+    """
+    month = "trunc(datetime, 'month')"
+    tables = StandingTables(spark, base or work_dir(spark, "trusted_bars"),
+                            {"trusted_bars": LANDING_SCHEMA, "unsound_bars": UNSOUND_SCHEMA}, {"trusted_bars": month})
+    rows = with_faults(landing(spark, root))
+    change = tables.change()
+    change.replace("trusted_bars", trusted(rows.where(F.size("reasons") == 0)))
+    change.replace("unsound_bars", rows.where(F.size("reasons") > 0))
+    change.publish()
+    return tables.read("trusted_bars")
+
+
+TRUSTED_BARS_SQL = """
+WITH known AS (
+  SELECT id, upper(trim(ticker)) AS ticker, datetime,
+         coalesce(timeframe, CASE WHEN datetime = date_trunc('day', datetime) THEN '1d' ELSE '1m' END) AS timeframe,
+         CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(high) THEN high END AS high,
+         CASE WHEN NOT isnan(low) THEN low END AS low, CASE WHEN NOT isnan(close) THEN close END AS close, volume
+  FROM stock_data WHERE trim(ticker) <> '' AND datetime IS NOT NULL)
+SELECT * FROM known
+WHERE coalesce(high >= low, true) AND coalesce(open >= low, true) AND coalesce(open <= high, true)
+  AND coalesce(close >= low, true) AND coalesce(close <= high, true) AND coalesce(least(open, high, low, close) >= 0, true)
+  AND coalesce(volume >= 0, true)
+QUALIFY row_number() OVER (PARTITION BY ticker, datetime, timeframe ORDER BY id) = 1"""

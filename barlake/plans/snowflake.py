@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from barlake.functions.calendar import calendar_columns
+from barlake.functions.text import strip_ws
 from barlake.operators import layout as L
 from barlake.operators import quality as Q
 from barlake.schemas import SNOWFLAKE_SCHEMAS
@@ -209,8 +210,8 @@ def snowflake_constrained_load(spark: SparkSession, root: str, base: str | None
     return warehouse.read(FACT).select(*TRADE)
 
 
-def _constrained_sql() -> str:
-    """Reference SQL of the constrained load: each table keeps rows that pass, given the tables before it."""
+def _constrained_sql(select: str) -> str:
+    """Reference SQL over the accepted rows, ``ok_<table>``: each table keeps rows that pass, given those before it."""
     parts = []
     for table in reversed(TABLES):
         key = ", ".join(PRIMARY_KEYS[table])
@@ -222,10 +223,45 @@ def _constrained_sql() -> str:
             tests.append("year(transaction_time) IN (2023, 2024)")
         parts.append(f"ok_{table} AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS held FROM "
                      f"(SELECT DISTINCT * FROM {table})) WHERE held = 1 AND {' AND '.join(tests)})")
-    return "WITH " + ",\n".join(parts) + f"\nSELECT {', '.join(TRADE)} FROM ok_{FACT}"
+    return "WITH " + ",\n".join(parts) + "\n" + select
 
 
-SNOWFLAKE_CONSTRAINED_LOAD_SQL = _constrained_sql()
+SNOWFLAKE_CONSTRAINED_LOAD_SQL = _constrained_sql(f"SELECT {', '.join(TRADE)} FROM ok_{FACT}")
+
+
+def market_activity(trades: DataFrame, exchanges: DataFrame, countries: DataFrame) -> DataFrame:
+    """Trades, volume bought and sold, and value traded per month and exchange, with the exchange's own country.
+
+    Trades are added up before they meet their exchange, so the joins see a few rows per exchange.
+    """
+    kind = F.lower(strip_ws(F.col("transaction_type")))
+    total = lambda amount: F.coalesce(F.sum(amount), F.lit(0))
+    sums = trades.groupBy(F.trunc(F.to_date("transaction_time"), "month").alias("month"), "exchange_id").agg(
+        F.count(F.lit(1)).alias("n_trades"), total(F.when(kind == "buy", F.col("volume"))).alias("buy_volume"),
+        total(F.when(kind == "sell", F.col("volume"))).alias("sell_volume"),
+        total(F.col("price") * F.col("volume")).cast("double").alias("traded_value"))
+    places = exchanges.select("exchange_id", "exchange_name", "country_id").join(countries, "country_id", "left")
+    return sums.join(places, "exchange_id", "left").select(
+        "month", "exchange_id", "exchange_name", "country_name", "continent", "n_trades", "buy_volume", "sell_volume",
+        "traded_value")
+
+
+def market_activity_report(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Monthly activity per exchange, from the warehouse under ``base`` after a load that keeps all constraints."""
+    base = base or work_dir(spark, "trade_warehouse")
+    snowflake_constrained_load(spark, root, base)
+    warehouse = trade_warehouse(spark, base)
+    return market_activity(*(warehouse.read(t) for t in (FACT, "dim_exchanges", "dim_countries")))
+
+
+MARKET_ACTIVITY_REPORT_SQL = _constrained_sql(r"""
+SELECT CAST(date_trunc('month', transaction_time) AS DATE) AS month, exchange_id, exchange_name, n.country_name,
+       n.continent, count(*) AS n_trades,
+       CAST(coalesce(sum(volume) FILTER (WHERE lower(trim(transaction_type, E' \t\n\r')) = 'buy'), 0) AS BIGINT) AS buy_volume,
+       CAST(coalesce(sum(volume) FILTER (WHERE lower(trim(transaction_type, E' \t\n\r')) = 'sell'), 0) AS BIGINT) AS sell_volume,
+       coalesce(sum(price * volume), 0) AS traded_value
+FROM ok_fact_stock_market JOIN ok_dim_exchanges e USING (exchange_id)
+LEFT JOIN ok_dim_countries n ON n.country_id = e.country_id GROUP BY 1, 2, 3, 4, 5""")
 
 
 def snowflake_join(spark: SparkSession, root: str) -> DataFrame:

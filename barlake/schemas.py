@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BinaryType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, BinaryType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 
@@ -15,6 +15,7 @@ LANDING_SCHEMA = _s(("id", LongType(), False), ("ticker", StringType(), True),
                     ("open", DoubleType(), True), ("high", DoubleType(), True),
                     ("low", DoubleType(), True), ("close", DoubleType(), True),
                     ("volume", LongType(), True))
+UNSOUND_SCHEMA = StructType([*LANDING_SCHEMA.fields, StructField("reasons", ArrayType(StringType()))])
 STATUS_SCHEMA = _s(("ticker", StringType(), False),
                    ("last_processed_time", TimestampNTZType(), True))
 QUARANTINE_SCHEMA = _s(("offset", LongType(), True), ("value", StringType(), True), ("reason", StringType(), True))

@@ -123,6 +123,22 @@ class Change:
         self.parts[table] = kept + new
         return self.tables.read(table, entry=Entry(parts={table: new}))
 
+    def merge(self, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Put rows in the place of those with the same key and add the others; returns them as ``append`` does.
+
+        The key must settle a row's slice and hold no nulls.  Only slices that
+        receive rows are rewritten.
+        """
+        new = self._write(table, rows)
+        written = self.tables.read(table, entry=Entry(parts={table: new}))
+        touched = {name for name, _ in new}
+        held = [part for part in self.parts.get(table, []) if part[0] in touched]
+        if held:
+            others = self.tables.read(table, entry=Entry(parts={table: held})).join(written.select(*key), key, "left_anti")
+            new = new + self._write(table, others)
+        self.parts[table] = [part for part in self.parts.get(table, []) if part[0] not in touched] + new
+        return written
+
     def publish(self, **saved) -> Entry:
         """Make the change visible, together with the facts to save."""
         entry = Entry(self.start.number + 1, self.parts, self.start.saved | saved)
