@@ -113,17 +113,6 @@ def future_frame(spark: SparkSession, root: str, forecast_year: int = 2027) -> D
     return future_rows(quote_business_grid(spark, root), forecast_year)
 
 
-def tickers_of(df: DataFrame) -> list[str]:
-    """The series keys (a short list of symbols)."""
-    return sorted(r["ticker"] for r in df.select("ticker").distinct().collect())
-
-
-def stored_by_ticker(grid: DataFrame, path: str) -> DataFrame:
-    """The grid written with one folder per ticker, so that each fit reads only its own rows."""
-    grid.hint("rebalance", "ticker").write.partitionBy("ticker").parquet(path)
-    return grid.sparkSession.read.schema(grid.schema).parquet(path)
-
-
 def lagged_features(grid: DataFrame) -> DataFrame:
     """Features taken from the previous grid day of the same ticker (the first day has none)."""
     lags = {f"_prev_{c}": (lambda w, c=c: F.lag(c).over(w)) for c in FEATURES}
@@ -131,6 +120,12 @@ def lagged_features(grid: DataFrame) -> DataFrame:
     return out.drop(*FEATURES).withColumnsRenamed({f"_prev_{c}": c for c in FEATURES})
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows written to ``path`` and read back, so that later steps start from stored ones."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def forest_quote_model(spark: SparkSession, root: str, lag_features: bool = False) -> DataFrame:
     """Per ticker, a 100-tree forest of price on same-day open, high, low, volume and change.
 
@@ -141,21 +136,12 @@ def forest_quote_model(spark: SparkSession, root: str, lag_features: bool = Fals
     """
     base = work_dir(spark, "forest_quote_model")
     grid = quote_business_grid(spark, root)
-    grid = chronological_split(lagged_features(grid) if lag_features else grid, "ticker", "date")
-    grid = stored_by_ticker(grid, f"{base}/grid")
-
-    def fit(ticker: str) -> DataFrame:
-        rows = grid.where(F.col("ticker") == ticker)
-        model = ML.fit_forest(rows.where(F.col("split") == "train"), FEATURES, "price")
-        ML.save_model(model, f"{base}/models/ticker={ticker}")
-        test = rows.where(F.col("split") == "test")
-        return ML.predict_forest(model, test, FEATURES).select("ticker", "date", F.col("price").alias("y_true"), "y_pred")
-
-    preds = ML.union_all(ML.per_key(tickers_of(grid), fit))
-    preds.write.parquet(f"{base}/predictions")
-    preds = spark.read.parquet(f"{base}/predictions")
-    metrics = M.regression_metrics(preds, "ticker").join(M.mape_accuracy(preds, "ticker"), "ticker")
-    metrics.write.parquet(f"{base}/metrics")
+    grid = written(chronological_split(lagged_features(grid) if lag_features else grid, "ticker", "date"), f"{base}/grid")
+    train, test = (grid.where(F.col("split") == part) for part in ("train", "test"))
+    models = written(ML.fit_forests(train, ["ticker"], "date", FEATURES, "price"), f"{base}/models")
+    test = test.select("ticker", "date", F.col("price").alias("y_true"), *FEATURES)
+    preds = written(ML.predict_forests(models, test, ["ticker"], FEATURES), f"{base}/predictions")
+    M.regression_metrics(preds, "ticker").join(M.mape_accuracy(preds, "ticker"), "ticker").write.parquet(f"{base}/metrics")
     return preds
 
 
@@ -168,36 +154,34 @@ def fold_of(i, n, k: int = 5):
 
 
 def forest_cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
-    """Per ticker, five contiguous folds in date order; a forest per fold scored by RMSE."""
-    base = work_dir(spark, "forest_cv")
-    grid = quote_business_grid(spark, root)
-    counts = grid.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
-    grid = with_positions(grid, "ticker", "date").join(counts, "ticker")
-    grid = grid.withColumn("fold", fold_of(F.col(POS) - 1, F.col("_n"), folds)).drop(POS, "_n")
-    grid = stored_by_ticker(grid, f"{base}/grid")
-    jobs = [(t, f) for t in tickers_of(grid) for f in range(folds)]
-
-    def fit(job) -> DataFrame:
-        ticker, fold = job
-        rows = grid.where(F.col("ticker") == ticker)
-        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        model = ML.fit_forest(train, FEATURES, "price")
-        scored = ML.predict_forest(model, test, FEATURES)
-        e = F.col("price") - F.col("y_pred")
-        return scored.agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.count(F.lit(1)).alias("n_test")).select(
-            F.lit(ticker).alias("ticker"), F.lit(fold).alias("fold"),
-            F.lit(train.count()).cast("int").alias("n_train"), F.col("n_test").cast("int"), "rmse")
-
-    scores = ML.union_all(ML.per_key(jobs, fit))
-    scores.write.parquet(f"{base}/scores")
-    scores = spark.read.parquet(f"{base}/scores")
-    scores.groupBy("ticker").agg(F.avg("rmse").alias("mean_rmse")).write.parquet(f"{base}/mean_rmse")
+    """Per ticker, five contiguous folds in date order; a forest per fold scored by RMSE.
+
+    The mean error and a forest of all rows are saved per ticker.
+    """
+    return cross_validate(quote_business_grid(spark, root), work_dir(spark, "forest_cv"), folds)
 
-    def refit(ticker: str) -> None:
-        ML.save_model(ML.fit_forest(grid.where(F.col("ticker") == ticker), FEATURES, "price"),
-                      f"{base}/models/ticker={ticker}")
 
-    ML.per_key(tickers_of(grid), refit)
+def cross_validate(grid: DataFrame, base: str, folds: int = 5) -> DataFrame:
+    """``ticker, fold, n_train, n_test, rmse``; mean errors and final forests are saved under ``base``.
+
+    A fold without rows has no error.
+    """
+    counts = grid.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    placed = with_positions(grid, "ticker", "date").join(counts, "ticker")
+    grid = written(placed.withColumn("fold", fold_of(F.col(POS) - 1, F.col("n"), folds)).drop(POS), f"{base}/grid")
+    every = F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("fold")
+    train = grid.withColumnRenamed("fold", "own").select("*", every).where(F.col("fold") != F.col("own"))
+    models = ML.fit_forests(train, ["ticker", "fold"], "date", FEATURES, "price")
+    test = grid.select("ticker", "fold", "price", *FEATURES)
+    miss = F.col("price") - F.col("y_pred")
+    errors = ML.predict_forests(models, test, ["ticker", "fold"], FEATURES).groupBy("ticker", "fold").agg(
+        F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(miss * miss)).alias("rmse"))
+    held = F.coalesce("rows", F.lit(0))
+    scores = grid.select("ticker", "n").distinct().select("ticker", "n", every).join(errors, ["ticker", "fold"], "left")
+    scores = written(scores.select("ticker", "fold", (F.col("n") - held).cast("int").alias("n_train"),
+                                   held.cast("int").alias("n_test"), "rmse"), f"{base}/scores")
+    scores.groupBy("ticker").agg(F.avg("rmse").alias("mean_rmse")).write.parquet(f"{base}/mean_rmse")
+    ML.fit_forests(grid, ["ticker"], "date", FEATURES, "price").write.parquet(f"{base}/models")
     return scores
 
 
@@ -205,20 +189,12 @@ def forest_forecast_next_year(spark: SparkSession, root: str, forecast_year: int
     """Per ticker, a forest with day of year added, applied to next year's business days."""
     base = work_dir(spark, "forest_forecast")
     grid = chronological_split(quote_business_grid(spark, root), "ticker", "date")
-    grid = grid.withColumn("day_of_year", F.dayofyear("date"))
-    grid = stored_by_ticker(grid, f"{base}/grid")
-    future = future_rows(grid, forecast_year)
-    feats = FEATURES + ["day_of_year"]
-
-    def fit(ticker: str) -> DataFrame:
-        train = grid.where((F.col("ticker") == ticker) & (F.col("split") == "train"))
-        model = ML.fit_forest(train, feats, "price")
-        rows = future.where(F.col("ticker") == ticker)
-        return ML.predict_forest(model, rows, feats).select("ticker", "date", F.col("y_pred").alias("predicted_price"))
-
-    preds = ML.union_all(ML.per_key(tickers_of(grid), fit))
-    preds.write.partitionBy("ticker").parquet(f"{base}/forecast")
-    return spark.read.parquet(f"{base}/forecast").select("ticker", "date", "predicted_price")
+    grid = written(grid.withColumn("day_of_year", F.dayofyear("date")), f"{base}/grid")
+    known = FEATURES + ["day_of_year"]
+    models = ML.fit_forests(grid.where(F.col("split") == "train"), ["ticker"], "date", known, "price")
+    preds = ML.predict_forests(models, future_rows(grid, forecast_year), ["ticker"], known)
+    preds.withColumnRenamed("y_pred", "predicted_price").write.partitionBy("ticker").parquet(f"{base}/forecast")
+    return spark.read.schema("ticker string, date date, predicted_price double").parquet(f"{base}/forecast")
 
 
 def quote_bar_reconciliation(spark: SparkSession, root: str, tolerance: float = 0.015) -> DataFrame:
