@@ -46,9 +46,10 @@ def test_fields_with_clashing_names_and_text_keep_their_values(spark):
 
 
 def test_a_series_without_training_rows_gets_null_predictions(spark):
-    rows = spark.createDataFrame([(1.0, 2.0)], "open double, price double")
-    model = ML.fit_forest(rows.limit(0), ["open"], "price")
-    assert [r.y_pred for r in ML.predict_forest(model, rows, ["open"]).collect()] == [None]
+    rows = spark.createDataFrame([("A", 1, 1.0, 2.0), ("B", 1, 1.0, None)], "ticker string, day int, open double, price double")
+    forests = ML.fit_forests(rows, ["ticker"], "day", ["open"], "price")
+    found = ML.predict_forests(forests, rows.drop("price"), ["ticker"], ["open"])
+    assert {r.ticker: r.y_pred for r in found.collect()} == {"A": 2.0, "B": None}
 
 
 def test_violating_rows_are_kept_whole(spark, odd, monkeypatch):
