@@ -194,7 +194,8 @@ def forest_forecast_next_year(spark: SparkSession, root: str, forecast_year: int
     models = ML.fit_forests(grid.where(F.col("split") == "train"), ["ticker"], "date", known, "price")
     preds = ML.predict_forests(models, future_rows(grid, forecast_year), ["ticker"], known)
     preds.withColumnRenamed("y_pred", "predicted_price").write.partitionBy("ticker").parquet(f"{base}/forecast")
-    return spark.read.schema("ticker string, date date, predicted_price double").parquet(f"{base}/forecast")
+    return spark.read.schema("ticker string, date date, predicted_price double").parquet(f"{base}/forecast").select(
+        "ticker", "date", "predicted_price")
 
 
 def quote_bar_reconciliation(spark: SparkSession, root: str, tolerance: float = 0.015) -> DataFrame:

@@ -24,6 +24,7 @@ def training_ranges(spark, root):
 def test_forest_forecast_covers_future_frame_within_range(spark, small):
     ranges, _ = training_ranges(spark, small)
     preds = quotes.forest_forecast_next_year(spark, small)
+    assert preds.columns == ["ticker", "date", "predicted_price"]
     frame = quotes.future_frame(spark, small).select("ticker", "date")
     assert preds.select("ticker", "date").exceptAll(frame).count() == 0
     assert frame.exceptAll(preds.select("ticker", "date")).count() == 0
